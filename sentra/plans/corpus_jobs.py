@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from sentra.catalog import table
 from sentra.functions.templates import render_prompt as prompt_text
 from sentra.operators import corpus as C
+from sentra.operators import sampling as S
+from sentra.operators.rewrite_log import sentence_key
 from sentra.session import scratch_path
 from sentra.sources.tables import read_table, write_table
 
@@ -58,3 +60,34 @@ def validate_corpus_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(verdicts.filter(F.col("reason").isNotNull()), base + "/quarantine")
     return (read_table(spark, base + "/quarantine")
             .select("sentence", "metadata", "width", "reason"))
+
+
+SAMPLE_FRACTION = 0.1
+SAMPLE_SEED = 123456789
+SAMPLE_CAP = 1000
+TOP_UP_SEED = 11
+
+
+def eval_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corpus rows eligible for paraphrasing: English catalog files, token band."""
+    return C.filter_token_band(C.filter_sources_by_catalog(
+        table(spark, data_dir, "corpus_vectors"), table(spark, data_dir, "book_catalog")))
+
+
+def sample_corpus_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible tenth of the corpus rows."""
+    corpus = table(spark, data_dir, "corpus_vectors").select(*C.CORPUS_COLUMNS)
+    return S.sample_fraction(corpus, SAMPLE_FRACTION, SAMPLE_SEED)
+
+
+def sample_eval_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible 10% sample of the candidates, at most 1000 rows."""
+    return S.sample_capped(eval_candidates(spark, data_dir).select(*C.CORPUS_COLUMNS),
+                           SAMPLE_FRACTION, SAMPLE_SEED, SAMPLE_CAP)
+
+
+def top_up_sample(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
+    """Up to ``n`` candidates never sent for paraphrasing, one per sentence."""
+    return S.draw_untried(eval_candidates(spark, data_dir).select(*C.CORPUS_COLUMNS),
+                          table(spark, data_dir, "rewrite_attempts"), n, TOP_UP_SEED,
+                          sentence_key)
