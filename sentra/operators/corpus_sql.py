@@ -45,3 +45,20 @@ SELECT sentence, metadata, CAST(len(embedding_sentence) AS INTEGER) AS width, re
     WHEN token_sentence < 2 OR token_sentence > 512 THEN 'tokens' END AS reason
   FROM corpus_vectors) WHERE reason IS NOT NULL
 """
+
+SIMILAR_CORPUS_PAIRS_SQL = """
+WITH s AS (SELECT DISTINCT sentence, embedding_sentence AS e FROM corpus_vectors
+           WHERE len(embedding_sentence) = 64),
+p AS (SELECT a.sentence AS left_sentence, b.sentence AS right_sentence,
+        list_reduce(list_transform(a.e, lambda x, i: x * b.e[i]), lambda acc, y: acc + y) AS ip,
+        list_reduce(list_transform(a.e, lambda x: x * x), lambda acc, y: acc + y) AS sa,
+        list_reduce(list_transform(b.e, lambda x: x * x), lambda acc, y: acc + y) AS sb
+      FROM s a JOIN s b ON a.sentence <> b.sentence)
+SELECT left_sentence, right_sentence,
+       CASE WHEN sa = 0 OR sb = 0 THEN 0.0 ELSE ip / (sqrt(sa) * sqrt(sb)) END AS cosine
+FROM p WHERE (CASE WHEN sa = 0 OR sb = 0 THEN 0.0 ELSE ip / (sqrt(sa) * sqrt(sb)) END) >= 0.97
+"""
+
+CORPUS_ROWS_SQL = """
+SELECT sentence, embedding_sentence, token_sentence, metadata FROM corpus_vectors
+"""

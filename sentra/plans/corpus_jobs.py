@@ -9,6 +9,7 @@ from sentra.catalog import table
 from sentra.functions.templates import render_prompt as prompt_text
 from sentra.operators import corpus as C
 from sentra.operators import sampling as S
+from sentra.operators import similarity as SIM
 from sentra.operators.rewrite_log import sentence_key
 from sentra.session import scratch_path
 from sentra.sources.tables import read_table, write_table
@@ -91,3 +92,13 @@ def top_up_sample(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
     return S.draw_untried(eval_candidates(spark, data_dir).select(*C.CORPUS_COLUMNS),
                           table(spark, data_dir, "rewrite_attempts"), n, TOP_UP_SEED,
                           sentence_key)
+
+
+def similar_corpus_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact near-duplicate pairs (cosine >= 0.97) among 64-wide corpus vectors."""
+    return SIM.similar_pairs(table(spark, data_dir, "corpus_vectors"), 0.97, 64)
+
+
+def approx_similar_corpus_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate pairs found through SimHash bands; every returned cosine is exact."""
+    return SIM.approx_similar_pairs(table(spark, data_dir, "corpus_vectors"), 0.97, 64)
