@@ -42,3 +42,9 @@ DISTINCT_LINES_BY_FILE_SQL = """
 SELECT file_name, CAST(count(DISTINCT CASE WHEN value <> '' THEN value END) AS DOUBLE) AS distinct_lines
 FROM book_lines GROUP BY file_name
 """
+
+UPSERT_TEXTBOOK_CORPUS_SQL = f"""
+SELECT file_path, line_no, file_modification_time, value AS sentence,
+  'Raw file name is: ' || file_name || ', Were read at: ' || {UTC_TEXT.format(ts='file_modification_time')} AS metadata
+FROM ({CURRENT_BOOK_LINES_SQL}) WHERE value <> ''
+"""

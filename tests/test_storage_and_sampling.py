@@ -78,3 +78,26 @@ def test_sample_ignores_partitioning(spark):
     c = sorted(r.k for r in sample_fraction(df, 0.1, 6).collect())
     assert a == b and a != c
     assert abs(len(a) - 200) <= 5 * (0.1 * 0.9 * 2000) ** 0.5 + 1
+
+
+def test_upsert_any_order_same_table(spark, tmp_path):
+    from sentra.encoders.hashing import HashingEncoder
+    from sentra.plans.upsert import apply_delivery
+    from sentra.sources.versions import read_version
+    t1, t2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
+    schema = ("file_path string, file_name string, file_size long, "
+              "file_modification_time timestamp, line_no long, value string")
+    old = spark.createDataFrame([("p/a.txt", "a.txt", 1, t1, 1, "old one"),
+                                 ("p/a.txt", "a.txt", 1, t1, 2, "old two"),
+                                 ("p/b.txt", "b.txt", 1, t1, 1, "bee")], schema)
+    new = spark.createDataFrame([("p/a.txt", "a.txt", 1, t2, 1, "new one"),
+                                 ("p/a.txt", "a.txt", 1, t2, 2, "")], schema)
+    enc = HashingEncoder(dim=8)
+    results = []
+    for order in ([old, new], [new, old, new]):
+        path = str(tmp_path / f"u{len(results)}")
+        for delivery in order:
+            apply_delivery(spark, path, delivery, enc)
+        results.append(sorted((r.file_path, r.line_no, r.sentence)
+                              for r in read_version(spark, path).collect()))
+    assert results[0] == results[1] == [("p/a.txt", 1, "new one"), ("p/b.txt", 1, "bee")]
