@@ -36,13 +36,15 @@ def latest_versions(lines: DataFrame) -> DataFrame:
             .agg(F.max("file_modification_time").alias("file_modification_time")))
 
 
-def current_book_lines(lines: DataFrame) -> DataFrame:
+def current_book_lines(lines: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """The current version of every file, each ``(file_path, line_no)`` once.
 
-    Older versions are dropped with an equi-join on the newest version per path;
-    ingestion repeats are collapsed with a partial-aggregating dedup on the line key.
+    Older versions are dropped with an equi-join on the newest version per path
+    (``latest``, computed from ``lines`` unless given); ingestion repeats are
+    collapsed with a partial-aggregating dedup on the line key.
     """
-    current = lines.join(latest_versions(lines), ["file_path", "file_modification_time"], "left_semi")
+    latest = latest_versions(lines) if latest is None else latest
+    current = lines.join(latest, ["file_path", "file_modification_time"], "left_semi")
     return (current.dropDuplicates(LINE_KEY)
             .select("file_path", "file_name", "file_modification_time", "line_no", "value"))
 
@@ -63,16 +65,18 @@ def line_provenance(lines: DataFrame) -> DataFrame:
 def book_file_summary(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per file name: paths, versions, rows, current lines, non-empty current lines, in catalog.
 
-    Rows are first reduced per file version (a partial aggregate), so no later step
-    sees more than one row per version.
+    Rows are first reduced per file version (a partial aggregate); the newest
+    version per path comes from that small table, so the lines are scanned twice:
+    once for the version counts and once for the current lines.
     """
     per_version = (lines.groupBy("file_name", "file_path", "file_modification_time")
                    .agg(F.count(F.lit(1)).alias("rows")))
+    latest = latest_versions(per_version.select("file_path", "file_modification_time"))
     delivered = (per_version.groupBy("file_name")
                  .agg(F.countDistinct("file_path").alias("paths"),
                       F.count(F.lit(1)).alias("versions"),
                       F.sum("rows").alias("rows")))
-    current = (current_book_lines(lines).groupBy("file_name")
+    current = (current_book_lines(lines, latest).groupBy("file_name")
                .agg(F.count(F.lit(1)).alias("current_lines"),
                     F.count_if(F.col("value") != "").alias("nonempty_lines")))
     known = catalog.select("file_name").distinct().withColumn("in_catalog", F.lit(True))
