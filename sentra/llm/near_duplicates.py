@@ -34,19 +34,21 @@ SMALL_NODE = 128
 TASK_NODE = 4096
 #: Splits after which a node holds close copies and is cut into blocks instead.
 MAX_DEPTH = 6
-#: Share of equal signature positions below which a pair is not worth
-#: confirming: at a true similarity of 0.8 it is six standard deviations off.
-CANDIDATE_SHARE = 0.5
+#: Standard deviations below the wanted similarity at which the share of equal
+#: signature positions rules a pair out; of pairs at 0.8 this misses one in 3000.
+MARGIN = 3.5
 
 _MULTIPLIERS = mix(np.arange(1, POSITIONS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _signature(shingles: np.ndarray) -> np.ndarray:
+    """The size of a set in two places, then 16 bits of each minwise token."""
     least = np.full(POSITIONS, np.iinfo(np.uint64).max, dtype=np.uint64)
     for start in range(0, len(shingles), 4096):
         values = shingles[None, start:start + 4096] * _MULTIPLIERS[:, None]
         np.minimum(least, values.min(axis=1), out=least)
-    return (least >> np.uint64(48)).astype(np.uint16)
+    size = np.array([len(shingles)], dtype=np.uint32).view(np.uint16)
+    return np.concatenate([size, (least >> np.uint64(48)).astype(np.uint16)])
 
 
 def _profiles(width: int):
@@ -88,8 +90,18 @@ def _child(path: np.ndarray, position: np.ndarray, token: np.ndarray) -> np.ndar
     return mix(path ^ mix(position * np.uint64(65536) + token.astype(np.uint64) + np.uint64(1)))
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint16).reshape(-1, POSITIONS)
+def _matrix(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Sizes and minwise tokens of signatures."""
+    both = np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint16).reshape(-1, POSITIONS + 2)
+    return np.ascontiguousarray(both[:, :2]).view(np.uint32)[:, 0].astype(np.int64), both[:, 2:]
+
+
+def _alike(a: np.ndarray, b: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, share: float) -> np.ndarray:
+    """Equal positions of each pair, and -1 where it cannot be similar enough."""
+    equal = (signatures[a] == signatures[b]).sum(axis=1)
+    least = POSITIONS * share - MARGIN * np.sqrt(POSITIONS * share * (1 - share))
+    fits = np.minimum(sizes[a], sizes[b]) >= share * np.maximum(sizes[a], sizes[b])
+    return np.where(fits & (equal >= least), equal, -1)
 
 
 def _descend(share: float, from_root: bool):
@@ -99,7 +111,7 @@ def _descend(share: float, from_root: bool):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            signatures = _matrix(batch.column("signature"))
+            _, signatures = _matrix(batch.column("signature"))
             if from_root:
                 paths = [np.full(batch.num_rows, mix(np.array([tree + 1], dtype=np.uint64))[0]) for tree in range(TREES)]
             else:
@@ -139,14 +151,13 @@ def _leaves(path: int, rows: np.ndarray, signatures: np.ndarray, share: float) -
                         open_nodes.append((child, rows[part], depth + 1))
 
 
-def _partners(node: np.ndarray, signatures: np.ndarray) -> np.ndarray:
+def _partners(node: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, share: float) -> np.ndarray:
     """Candidate links of rows that lie node by node.
 
     Each row is linked to its most similar predecessor in the node and to its
     most similar partner on either side, so the links grow with the rows.
     """
-    least = int(CANDIDATE_SHARE * POSITIONS)
-    before, before_share = np.full(len(node), -1), np.full(len(node), least - 1)
+    before, before_share = np.full(len(node), -1), np.zeros(len(node), dtype=np.int64)
     other, other_share = before.copy(), before_share.copy()
     for gap in range(1, min(SMALL_NODE, len(node))):
         low = np.flatnonzero(node[:-gap] == node[gap:])
@@ -155,8 +166,8 @@ def _partners(node: np.ndarray, signatures: np.ndarray) -> np.ndarray:
         for start in range(0, len(low), 65536):
             a = low[start:start + 65536]
             b = a + gap
-            equal = (signatures[a] == signatures[b]).sum(axis=1)
-            hit = equal >= np.maximum(before_share[b], least)
+            equal = _alike(a, b, sizes, signatures, share)
+            hit = equal >= before_share[b]
             before[b[hit]], before_share[b[hit]] = a[hit], equal[hit]
             for x, y in ((a, b), (b, a)):
                 hit = equal > other_share[x]
@@ -166,7 +177,8 @@ def _partners(node: np.ndarray, signatures: np.ndarray) -> np.ndarray:
     return links[links[:, 1] >= 0]
 
 
-def _crossing(node: np.ndarray, signatures: np.ndarray, group: np.ndarray, unsettled: np.ndarray) -> np.ndarray:
+def _crossing(node: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, share: float,
+              group: np.ndarray, unsettled: np.ndarray) -> np.ndarray:
     """All similar pairs between groups that have an unsettled row."""
     found = [np.zeros((0, 2), dtype=np.int64)]
     for gap in range(1, min(SMALL_NODE, len(node))):
@@ -176,7 +188,7 @@ def _crossing(node: np.ndarray, signatures: np.ndarray, group: np.ndarray, unset
         low = np.flatnonzero(same & (group[:-gap] != group[gap:]) & (unsettled[:-gap] | unsettled[gap:]))
         for start in range(0, len(low), 65536):
             a = low[start:start + 65536]
-            a = a[(signatures[a] == signatures[a + gap]).sum(axis=1) >= CANDIDATE_SHARE * POSITIONS]
+            a = a[_alike(a, a + gap, sizes, signatures, share) >= 0]
             found.append(np.stack([a, a + gap], 1))
     return np.concatenate(found)
 
@@ -195,7 +207,7 @@ def _compare(share: float):
         shared = np.repeat((sizes > 1) & (sizes <= SMALL_NODE), sizes)
         rows = [np.flatnonzero(shared)]
         nodes = [np.repeat(np.arange(len(starts)), sizes)[shared]]
-        signatures = _matrix(table.column("signature").combine_chunks())
+        sizes_of, signatures = _matrix(table.column("signature").combine_chunks())
         number = len(starts)
         for start, size in zip(starts[sizes > SMALL_NODE], sizes[sizes > SMALL_NODE]):
             for leaf in _leaves(int(path[start]), np.arange(start, start + size), signatures, share):
@@ -205,9 +217,9 @@ def _compare(share: float):
         row = np.concatenate(rows)
         if "group" in table.column_names:
             group, unsettled = (table.column(name).to_numpy()[row] for name in ("group", "unsettled"))
-            found = row[_crossing(np.concatenate(nodes), signatures[row], group, unsettled)]
+            found = row[_crossing(np.concatenate(nodes), sizes_of[row], signatures[row], share, group, unsettled)]
         else:
-            found = row[_partners(np.concatenate(nodes), signatures[row])]
+            found = row[_partners(np.concatenate(nodes), sizes_of[row], signatures[row], share)]
         found = np.unique(np.sort(found, axis=1), axis=0)
         names = table.column("class").combine_chunks()
         return pa.RecordBatch.from_arrays([names.take(pa.array(found[:, 0])), names.take(pa.array(found[:, 1]))],
