@@ -1,7 +1,7 @@
 """Run a user-supplied transformer exported to ONNX, with mean pooling over real tokens.
 
-The model takes ``input_ids`` and ``attention_mask`` (int64, batch x length) and
-returns the last hidden layer (batch x length x dim). Padding is masked out of
+The model takes ``input_ids``, ``attention_mask`` and, if it lists it,
+``token_type_ids`` (int64, batch x length) and returns the last hidden layer (batch x length x dim). Padding is masked out of
 the mean, so batching never changes a vector; texts are cut to ``max_tokens``.
 """
 
@@ -25,6 +25,7 @@ def _tokenizer(path: str, max_tokens: int):
     from tokenizers import Tokenizer
     tok = Tokenizer.from_file(path)
     tok.enable_truncation(max_tokens)
+    tok.no_padding()
     return tok
 
 
@@ -58,6 +59,7 @@ class OnnxEncoder:
             for r, i in enumerate(idx):
                 ids[r, :counts[i]] = enc[i].ids
                 mask[r, :counts[i]] = 1
-            hidden = sess.run(None, {"input_ids": ids, "attention_mask": mask})[0]
+            inputs = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
+            hidden = sess.run(None, {i.name: inputs[i.name] for i in sess.get_inputs()})[0]
             out[idx] = masked_mean(hidden, mask)
         return out, counts

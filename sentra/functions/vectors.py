@@ -47,7 +47,7 @@ def wrapped_token_count(text: Column) -> Column:
     """The count ``n`` of the '([[...]], n)' form when the vector parses; else null."""
     t = _strip_ws(text)
     return F.when(t.rlike(_WRAPPED) & parse_vector(text).isNotNull(),
-                  F.regexp_extract(t, _WRAPPED, 2).cast("int"))
+                  F.regexp_extract(t, _WRAPPED, 2).try_cast("int"))
 
 
 def vector_text(vec: Column) -> Column:
@@ -99,11 +99,12 @@ def mean_pool(tokens: Column, mask: Column) -> Column:
                                   lambda acc, row: acc + F.element_at(row, i + 1)) / n))
 
 
-def cls_pool(tokens: Column) -> Column:
-    """The first token's vector."""
-    return F.element_at(tokens, 1)
+def cls_pool(tokens: Column, mask: Column) -> Column:
+    """The vector of the first token whose mask is 1; null if there is none."""
+    kept = F.filter(F.arrays_zip(tokens.alias("t"), mask.alias("m")), lambda z: z["m"] == 1)
+    return F.get(kept, F.lit(0))["t"]
 
 
 def concat_pool(tokens: Column, mask: Column) -> Column:
     """First-token vector followed by the masked mean: twice the width."""
-    return F.concat(cls_pool(tokens), mean_pool(tokens, mask))
+    return F.concat(cls_pool(tokens, mask), mean_pool(tokens, mask))

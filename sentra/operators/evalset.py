@@ -66,4 +66,4 @@ def pool_token_vectors(matrices: DataFrame, tokens: str = "tokens",
     """
     t, m = F.col(tokens), F.col(mask)
     return matrices.select("*", mean_pool(t, m).alias("mean_pool"),
-                           cls_pool(t).alias("cls_pool"), concat_pool(t, m).alias("concat_pool"))
+                           cls_pool(t, m).alias("cls_pool"), concat_pool(t, m).alias("concat_pool"))

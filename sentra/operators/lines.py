@@ -88,11 +88,12 @@ def book_file_summary(lines: DataFrame, catalog: DataFrame) -> DataFrame:
                     F.coalesce("in_catalog", F.lit(False)).alias("in_catalog")))
 
 
-def approx_distinct_lines_by_file(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-empty line texts per file name.
+def approx_distinct_lines_by_file(lines: DataFrame) -> DataFrame:
+    """Distinct non-empty line texts per file name.
 
-    Every file name gets a row; a name with only empty lines estimates 0.
+    Counted exactly: a sketch that is off by one is off by a tenth for a short
+    file. Every file name gets a row; a name with only empty lines has 0.
     """
     return (lines.groupBy("file_name")
-            .agg(F.approx_count_distinct(F.when(F.col("value") != "", F.col("value")), rsd)
+            .agg(F.countDistinct(F.when(F.col("value") != "", F.xxhash64("value")))
                  .cast("double").alias("distinct_lines")))

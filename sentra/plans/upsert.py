@@ -42,9 +42,17 @@ def merge_delivery(existing: DataFrame, delivered_lines: DataFrame, encoder=None
     embedded = with_embedding(fresh, "value", encoder or default_encoder(),
                               "embedding_sentence", "token_sentence")
     kept = existing.join(newer.select("file_path"), "file_path", "left_anti")
-    return kept.unionByName(embedded.select(
+    rows = embedded.select(
         "file_path", "line_no", "file_modification_time", F.col("value").alias("sentence"),
-        "embedding_sentence", "token_sentence", "metadata"))
+        "embedding_sentence", "token_sentence", "metadata")
+    # A version without text leaves a marker, so that an older one cannot come back.
+    blank = newer.join(fresh, "file_path", "left_anti")
+    return kept.unionByName(rows).unionByName(blank, allowMissingColumns=True)
+
+
+def read_corpus(spark: SparkSession, table_path: str) -> DataFrame:
+    """The corpus rows of the newest version, without the markers of blank files."""
+    return read_version(spark, table_path).filter("line_no is not null")
 
 
 def apply_delivery(spark: SparkSession, table_path: str, delivered_lines: DataFrame,
@@ -63,5 +71,5 @@ def upsert_textbook_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "upsert-corpus")
     apply_delivery(spark, path, lines)
     apply_delivery(spark, path, lines)
-    return read_version(spark, path).select("file_path", "line_no", "file_modification_time",
+    return read_corpus(spark, path).select("file_path", "line_no", "file_modification_time",
                                             "sentence", "metadata")

@@ -24,18 +24,23 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers whose snapshot finished writing, ascending."""
+def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
+    """Every version folder's number and whether its snapshot finished writing."""
     fs, root = _fs(spark, path)
     if not fs.exists(root):
-        return []
+        return {}
     jvm = spark.sparkContext._jvm
-    out = []
+    out = {}
     for status in fs.listStatus(root):
         m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
+        if m:
+            out[int(m.group(1))] = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+    return out
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Version numbers whose snapshot finished writing, ascending."""
+    return sorted(v for v, done in _versions(spark, path).items() if done)
 
 
 def overwrite_version(df: DataFrame, path: str, fmt: str = "parquet",
@@ -46,8 +51,7 @@ def overwrite_version(df: DataFrame, path: str, fmt: str = "parquet",
         write_table(df, path, fmt, "overwrite", options)
         history = spark.sql(f"DESCRIBE HISTORY delta.`{path}`")
         return int(history.agg({"version": "max"}).first()[0])
-    versions = committed_versions(spark, path)
-    version = (versions[-1] + 1) if versions else 1
+    version = max(_versions(spark, path), default=0) + 1  # past what a crashed write left
     write_table(df, f"{path.rstrip('/')}/v={version}", fmt, "errorifexists", options)
     return version
 

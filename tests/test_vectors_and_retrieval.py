@@ -58,7 +58,7 @@ def test_pooling_ignores_padding(spark):
     df = spark.createDataFrame([([[1.0, 2.0], [3.0, 4.0], [5.0, 9.0], [7.0, 7.0]], [1, 1, 1, 0])],
                                "t array<array<double>>, m array<int>")
     t, m = F.col("t"), F.col("m")
-    r = df.select(V.mean_pool(t, m), V.cls_pool(t), V.concat_pool(t, m)).first()
+    r = df.select(V.mean_pool(t, m), V.cls_pool(t, m), V.concat_pool(t, m)).first()
     assert list(r[0]) == [3.0, 5.0] and list(r[1]) == [1.0, 2.0] and list(r[2]) == [1.0, 2.0, 3.0, 5.0]
 
 
