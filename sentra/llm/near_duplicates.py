@@ -23,8 +23,9 @@ from sentra.llm.components import connected_components
 from sentra.llm.store import saved
 from sentra.llm.words import mix, sequence_hashes, word_hashes
 
-#: Minwise tokens in a signature, 16 bits of each.
-POSITIONS = 64
+#: Minwise tokens in a signature, 16 bits of each; the longer signature is for
+#: documents whose first links failed, and tells similarities twice as sharply.
+POSITIONS, MANY_POSITIONS = 64, 256
 #: Independent trees; a pair at 0.8 survives one tree two levels deep with
 #: about 0.7, so eight trees miss fewer than one such pair in ten thousand.
 TREES = 8
@@ -38,14 +39,14 @@ MAX_DEPTH = 6
 #: signature positions rules a pair out; of pairs at 0.8 this misses one in 3000.
 MARGIN = 3.5
 
-_MULTIPLIERS = mix(np.arange(1, POSITIONS + 1, dtype=np.uint64)) | np.uint64(1)
+_MULTIPLIERS = mix(np.arange(1, MANY_POSITIONS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def _signature(shingles: np.ndarray) -> np.ndarray:
+def _signature(shingles: np.ndarray, positions: int = POSITIONS) -> np.ndarray:
     """The size of a set in two places, then 16 bits of each minwise token."""
-    least = np.full(POSITIONS, np.iinfo(np.uint64).max, dtype=np.uint64)
+    least = np.full(positions, np.iinfo(np.uint64).max, dtype=np.uint64)
     for start in range(0, len(shingles), 4096):
-        values = shingles[None, start:start + 4096] * _MULTIPLIERS[:, None]
+        values = shingles[None, start:start + 4096] * _MULTIPLIERS[:positions, None]
         np.minimum(least, values.min(axis=1), out=least)
     size = np.array([len(shingles)], dtype=np.uint32).view(np.uint16)
     return np.concatenate([size, (least >> np.uint64(48)).astype(np.uint16)])
@@ -92,14 +93,15 @@ def _child(path: np.ndarray, position: np.ndarray, token: np.ndarray) -> np.ndar
 
 def _matrix(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Sizes and minwise tokens of signatures."""
-    both = np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint16).reshape(-1, POSITIONS + 2)
+    both = np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint16).reshape(len(column), -1)
     return np.ascontiguousarray(both[:, :2]).view(np.uint32)[:, 0].astype(np.int64), both[:, 2:]
 
 
 def _alike(a: np.ndarray, b: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, share: float) -> np.ndarray:
     """Equal positions of each pair, and -1 where it cannot be similar enough."""
     equal = (signatures[a] == signatures[b]).sum(axis=1)
-    least = POSITIONS * share - MARGIN * np.sqrt(POSITIONS * share * (1 - share))
+    positions = signatures.shape[1]
+    least = positions * share - MARGIN * np.sqrt(positions * share * (1 - share))
     fits = np.minimum(sizes[a], sizes[b]) >= share * np.maximum(sizes[a], sizes[b])
     return np.where(fits & (equal >= least), equal, -1)
 
@@ -291,13 +293,31 @@ def _confirm(width: int, percent: int):
     return run
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs that hold on the whole texts of one member of either class."""
-    wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct().join(classes, "class").select(
+def _member_texts(wanted: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The text of one member of each wanted class."""
+    wanted = wanted.join(classes, "class").select(
         "class", F.col("member.doc_id").alias("member_id"), F.col("member.text_key").alias("member_key"))
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").join(
         wanted, F.col("doc_id").eqNullSafe(F.col("member_id")) & (F.col("text_key") == F.col("member_key")))
-    texts = saved(texts.select("class", "text").dropDuplicates(["class"]), "member-texts")
+    return texts.select("class", "text").dropDuplicates(["class"])
+
+
+def _long_signatures(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, splits = word_hashes(batch.column("text"))
+            sets = (np.unique(sequence_hashes(words[a:b], width)) for a, b in zip(splits[:-1], splits[1:]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("class"), pa.array([_signature(s, MANY_POSITIONS).tobytes() for s in sets], pa.binary())],
+                names=["class", "signature"])
+
+    return run
+
+
+def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs that hold on the whole texts of one member of either class."""
+    members = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
+    texts = saved(_member_texts(members, classes, docs), "member-texts")
     return (pairs.join(texts.select(F.col("class").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("class").alias("b"), F.col("text").alias("text_b")), "b")
             .select("a", "b", "text_a", "text_b")
@@ -342,7 +362,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             "class", F.xxhash64(F.coalesce("root", "class")).alias("group"),
             F.coalesce("unsettled", F.lit(False)).alias("unsettled"))
         paths = nodes.join(unsettled, "class", "left_semi").select("path").distinct()
-        again = nodes.join(paths, "path", "left_semi").join(standing, "class")
+        again = saved(nodes.join(paths, "path", "left_semi").select("path", "class"), "nodes")
+        sharper = _member_texts(again.select("class").distinct(), classes, docs).mapInArrow(
+            _long_signatures(shingle_words), "class binary, signature binary")
+        again = again.join(standing.join(sharper, "class"), "class")
         more = saved(_candidates(again, percent / 100).join(pairs, ["a", "b"], "left_anti"), "candidate-pairs")
         more = saved(_confirmed(more, classes, docs, shingle_words, percent), "links")
         if not more.isEmpty():
