@@ -314,10 +314,8 @@ def _long_signatures(width: int):
     return run
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs that hold on the whole texts of one member of either class."""
-    members = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-    texts = saved(_member_texts(members, classes, docs), "member-texts")
     return (pairs.join(texts.select(F.col("class").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("class").alias("b"), F.col("text").alias("text_b")), "b")
             .select("a", "b", "text_a", "text_b")
@@ -349,11 +347,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             F.first("signature").alias("signature")), "classes")
     nodes = _nodes(classes, percent / 100)
     pairs = saved(_candidates(nodes, percent / 100), "candidate-pairs")
-    links = saved(_confirmed(pairs, classes, docs, shingle_words, percent), "links")
+    members = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
+    texts = saved(_member_texts(members, classes, docs), "member-texts")
+    links = saved(_confirmed(pairs, texts, shingle_words, percent), "links")
     roots = connected_components(links)
 
     # A class whose likeliest partner was not similar enough may have another
     # one, so its nodes are searched again for every link to other groups.
+    # Whatever looks similar to anything has a partner by now, and so a text here.
     failed = pairs.join(links, ["a", "b"], "left_anti")
     unsettled = saved(failed.select(F.col("a").alias("class")).union(failed.select("b")).distinct(), "unsettled")
     if not unsettled.isEmpty():
@@ -362,12 +363,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             "class", F.xxhash64(F.coalesce("root", "class")).alias("group"),
             F.coalesce("unsettled", F.lit(False)).alias("unsettled"))
         paths = nodes.join(unsettled, "class", "left_semi").select("path").distinct()
-        again = saved(nodes.join(paths, "path", "left_semi").select("path", "class"), "nodes")
-        sharper = _member_texts(again.select("class").distinct(), classes, docs).mapInArrow(
-            _long_signatures(shingle_words), "class binary, signature binary")
-        again = again.join(standing.join(sharper, "class"), "class")
+        sharper = texts.mapInArrow(_long_signatures(shingle_words), "class binary, signature binary")
+        again = nodes.select("path", "class").join(paths, "path", "left_semi").join(standing.join(sharper, "class"), "class")
         more = saved(_candidates(again, percent / 100).join(pairs, ["a", "b"], "left_anti"), "candidate-pairs")
-        more = saved(_confirmed(more, classes, docs, shingle_words, percent), "links")
+        more = saved(_confirmed(more, texts, shingle_words, percent), "links")
         if not more.isEmpty():
             roots = connected_components(roots.union(more))
 
