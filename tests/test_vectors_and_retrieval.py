@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from sentra.encoders.hashing import HashingEncoder, hashing_token_count_column, hashing_vector_column
 from sentra.functions import vectors as V
 from sentra.operators import retrieval as R
+from sentra.operators import scoring
 from sentra.operators.scoring import pair_measures
 
 # Probe [2, 0] against six rows: each measure has a different winner.
@@ -102,18 +104,51 @@ def test_ties_repeats_and_widths(spark, tmp_path):
 
 
 def test_metric_averages_follow_definitions(spark):
-    # four probes whose single true row ranks 1st, 3rd, 7th and never (x = 0 vectors)
-    corpus = [(f"c{j}", [1.0, float(j)], 3, "m") for j in range(12)]
-    targets = {"q1": 0, "q2": 2, "q3": 6}
-    corpus += [(q, [1.0, float(j) + 0.5], 3, "m") for q, j in targets.items()]
-    probes = [(i, q, "p", f"[1.0, {j + 0.5}]") for i, (q, j) in enumerate(targets.items())]
-    probes.append((9, "q4", "p", "[1.0, 100.0]"))
-    ep, cv = _eval_tables(spark, probes, corpus)
-    hits = {(r.row_index, r.metric, r.k): r.hit for r in R.hit_at_k(ep, cv).collect()}
-    for (i, metric, k), hit in hits.items():
-        if k > 1:
-            assert hit >= hits[(i, metric, 1)]
-    assert {(i, k) for (i, m, k), h in hits.items() if m == "euclidean" and h} >= {(0, 1)}
+    # four probes far apart, each with twelve rows at distances 1 to 12; the one
+    # true row is the 1st, 3rd, 7th and 12th of them
+    corpus = [(f"q{i}" if n == rank else f"other {i} {n}", [1000.0 * i + n, 0.0], 3, "m")
+              for i, rank in enumerate([1, 3, 7, 12]) for n in range(1, 13)]
+    ep, cv = _eval_tables(spark, [(i, f"q{i}", "p", f"[{1000.0 * i}, 0.0]") for i in range(4)], corpus)
+    ranks = {r.row_index: r.truth_rank for r in R.rank_of_truth(ep, cv, ("euclidean",)).collect()}
+    assert ranks == {0: 1, 1: 3, 2: 7, 3: 12}
+    got = {r.k: (r.accuracy, r.recall, r.precision, r.f1)
+           for r in R.evaluate_retrieval(ep, cv, metrics=("euclidean",)).collect()}
+    want = {1: (0.25, 0.25, 0.25, 0.25), 5: (0.5, 0.5, 0.1, 0.166667), 10: (0.75, 0.75, 0.075, 0.136364)}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k] == pytest.approx(want[k], abs=1e-6)
+
+
+def test_scoring_in_chunks_keeps_every_near_row(monkeypatch):
+    rng = np.random.default_rng(5)
+    a, b = rng.integers(-2, 3, (6, 3)).astype(float), rng.integers(-2, 3, (90, 3)).astype(float)
+    weight = rng.integers(1, 4, 90)
+    probes = pd.DataFrame({"probe_id": range(6), "dim": 3, "vector": list(a), "sentence_key": 0})
+    corpus = pd.DataFrame({"row_key": [f"r{j}" for j in range(90)], "sentence_key": 1, "dim": 3,
+                           "embedding": list(b), "weight": weight})
+    monkeypatch.setattr(scoring, "CHUNK_PAIRS", 6 * 7)
+    cosine = pair_measures(a, b, ("cosine",))["cosine"]
+    want = {(i, f"r{j}") for i in range(6) for j in range(90) if weight[cosine[i] > cosine[i, j]].sum() < 5}
+    for found in (scoring.score_blocks(probes, corpus, ("cosine",), 5, with_better=False),
+                  scoring.fast_cosine_top(probes, corpus, 5)):
+        assert set(zip(found.probe_id, found.row_key)) == want
+
+
+def test_only_digests_and_vectors_are_searched(spark):
+    _, cv = _eval_tables(spark, [(0, "t", "x", "[1, 0]")], [("t", [1.0, 0.0], 3, "a")] * 3)
+    rows = R.searched_rows(cv)
+    assert set(rows.columns) == {"row_key", "sentence_key", "embedding", "weight", "dim"}
+    assert [r.weight for r in rows.collect()] == [3]
+
+
+def test_fast_search_returns_the_exact_neighbours(spark):
+    rng = np.random.default_rng(9)
+    corpus = [(f"s{j}", v.tolist(), 3, "m") for j, v in enumerate(rng.normal(size=(200, 8)))]
+    ep, cv = _eval_tables(spark, [(i, "s", "p", str(v.tolist())) for i, v in enumerate(rng.normal(size=(5, 8)))],
+                          corpus)
+    fast = {(r.row_index, r.corpus_sentence, r.cosine) for r in R.approx_top_k_search(ep, cv).collect()}
+    exact = {(r.row_index, r.corpus_sentence, r.score) for r in R.top_k_search(ep, cv, metrics=("cosine",)).collect()}
+    assert fast == exact and len(fast) == 50
 
 
 def test_hashing_encoder_paths_agree(spark):
