@@ -8,7 +8,7 @@ files may be ingested twice (every row twice).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentra.functions.templates import render_provenance
@@ -97,3 +97,31 @@ def approx_distinct_lines_by_file(lines: DataFrame) -> DataFrame:
     return (lines.groupBy("file_name")
             .agg(F.countDistinct(F.when(F.col("value") != "", F.xxhash64("value")))
                  .cast("double").alias("distinct_lines")))
+
+
+def file_version_changes(lines: DataFrame) -> DataFrame:
+    """What each redelivery of a file changed, in distinct non-empty line texts.
+
+    One row per file version that follows another of its path: texts ``kept``
+    from the version before, ``added`` and ``removed``. A text counts for its own
+    version and for the next one, so one shuffle on text digests compares them all.
+    """
+    order = Window.partitionBy("file_path").orderBy("file_modification_time")
+    versions = (lines.groupBy("file_path", "file_modification_time").agg(F.min("file_name").alias("file_name"))
+                .select("file_path", "file_name", "file_modification_time",
+                        F.lag("file_modification_time").over(order).alias("old_time"),
+                        F.lead("file_modification_time").over(order).alias("next_time")))
+    sides = F.array(F.struct(F.col("file_modification_time").alias("new_time"), F.lit(True).alias("is_new")),
+                    F.struct(F.col("next_time").alias("new_time"), F.lit(False).alias("is_new")))
+    texts = (drop_empty_text(lines).select("file_path", "file_modification_time", F.md5("value").alias("text"))
+             .join(versions, ["file_path", "file_modification_time"])
+             .select("file_path", "text", F.explode(sides).alias("side"))
+             .groupBy("file_path", F.col("side.new_time").alias("new_time"), "text")
+             .agg(F.bool_or("side.is_new").alias("in_new"), F.bool_or(~F.col("side.is_new")).alias("in_old")))
+    counts = texts.groupBy("file_path", "new_time").agg(
+        F.count_if(F.col("in_new") & F.col("in_old")).alias("kept"),
+        F.count_if(~F.col("in_old")).alias("added"), F.count_if(~F.col("in_new")).alias("removed"))
+    later = versions.where("old_time is not null").withColumnRenamed("file_modification_time", "new_time")
+    return (later.join(counts, ["file_path", "new_time"], "left")
+            .select("file_path", "file_name", "old_time", "new_time",
+                    *[F.coalesce(c, F.lit(0)).alias(c) for c in ("kept", "added", "removed")]))

@@ -48,3 +48,17 @@ SELECT file_path, line_no, file_modification_time, value AS sentence,
   'Raw file name is: ' || file_name || ', Were read at: ' || {UTC_TEXT.format(ts='file_modification_time')} AS metadata
 FROM ({CURRENT_BOOK_LINES_SQL}) WHERE value <> ''
 """
+
+FILE_VERSION_CHANGES_SQL = """
+WITH versions AS (
+    SELECT file_path, any_value(file_name) AS file_name, file_modification_time AS new_time,
+           lag(file_modification_time) OVER (PARTITION BY file_path ORDER BY file_modification_time) AS old_time,
+           coalesce(list(DISTINCT value) FILTER (value <> ''), []) AS texts
+    FROM book_lines GROUP BY file_path, file_modification_time
+)
+SELECT n.file_path, n.file_name, n.old_time, n.new_time,
+       len(list_intersect(n.texts, o.texts)) AS kept,
+       len(n.texts) - len(list_intersect(n.texts, o.texts)) AS added,
+       len(o.texts) - len(list_intersect(n.texts, o.texts)) AS removed
+FROM versions n JOIN versions o ON o.file_path = n.file_path AND o.new_time = n.old_time
+"""

@@ -9,6 +9,12 @@ SELECT DISTINCT ON (request_id) request_id, lower(sentence_key) AS sentence_key,
 FROM rewrite_attempts
 """
 
+FILL_EMPTY_TEXT_SQL = """
+SELECT DISTINCT request_id,
+       CASE WHEN rewrited_sentence = '' THEN 'mock value' ELSE rewrited_sentence END AS text
+FROM rewrite_attempts
+"""
+
 SPLIT_REWRITE_STATUS_SQL = f"""
 SELECT request_id, sentence_key, attempt, CASE WHEN usable THEN 'ok' ELSE 'failed' END AS outcome
 FROM ({REQUESTS})

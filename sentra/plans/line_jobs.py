@@ -32,3 +32,8 @@ def book_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_lines_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct non-empty lines per file name."""
     return L.approx_distinct_lines_by_file(table(spark, data_dir, "book_lines"))
+
+
+def file_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts kept, added and removed by each redelivery of a file."""
+    return L.file_version_changes(table(spark, data_dir, "book_lines"))

@@ -3,7 +3,8 @@
 Spark's own writers name their part files; when the file names are part of the
 data (a text file per source path), each task writes its groups through
 ``pyarrow.fs``, which reaches local disks, HDFS and object stores alike. Rows
-arrive sorted by file, so a task buffers one file at a time.
+arrive sorted by file, so a task has one file open at a time and holds no more
+than a batch of it.
 """
 
 from __future__ import annotations
@@ -20,25 +21,19 @@ def _writer(root: str):
         if uri.startswith("file:") and not uri.startswith("file://"):
             uri = "file://" + "/" + uri[len("file:"):].lstrip("/")
         fs, base = pafs.FileSystem.from_uri(uri)
-        current, buf, written = None, [], 0
-
-        def flush():
-            nonlocal written
-            if current is None:
-                return
-            target = f"{base.rstrip('/')}/{current}"
-            fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
-            with fs.open_output_stream(target) as out:
-                out.write("".join(buf).encode("utf-8"))
-            written += 1
-
+        current, out, written = None, None, 0
         for pdf in batches:
-            for name, text in zip(pdf["target"].tolist(), pdf["text"].tolist()):
+            for name, pieces in pdf.groupby("target", sort=False)["text"]:
                 if name != current:
-                    flush()
-                    current, buf = name, []
-                buf.append(text)
-        flush()
+                    if out:
+                        out.close()
+                    target = f"{base.rstrip('/')}/{name}"
+                    fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
+                    current, out = name, fs.open_output_stream(target)
+                    written += 1
+                out.write("".join(pieces).encode("utf-8"))
+        if out:
+            out.close()
         yield pd.DataFrame({"files": [written]})
     return run
 

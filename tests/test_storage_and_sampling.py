@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+import json
 import datetime as dt
 
 import pytest
@@ -9,7 +12,9 @@ from pyspark.sql import functions as F
 
 from sentra.operators.sampling import sample_fraction
 from sentra.sources.csv import read_vector_csv, write_vector_csv
-from sentra.sources.jsonl import read_json_records, write_json_lines
+from sentra.plans.embedding_jobs import run_qa_job, run_textbook_job
+from sentra.plans.rewrite_jobs import compare_rewrite_models
+from sentra.sources.jsonl import read_json_records, split_broken_lines, write_json_lines
 from sentra.sources.tables import export_parquet
 from sentra.sources.text import read_text_lines, write_text_files
 from sentra.sources.versions import overwrite_version, read_version
@@ -101,3 +106,63 @@ def test_upsert_any_order_same_table(spark, tmp_path):
         results.append(sorted((r.file_path, r.line_no, r.sentence)
                               for r in read_version(spark, path).collect()))
     assert results[0] == results[1] == [("p/a.txt", 1, "new one"), ("p/b.txt", 1, "bee")]
+
+
+def test_broken_json_lines_are_kept_apart(spark, tmp_path):
+    # made-up lines; every one that is not a single JSON object counts as broken
+    good = ['{"question": "a\\nb", "options": {"A": "x"}}', "{}", '{"question": null, "answer": "é"}']
+    broken = ['{"question": "cut 5', "[5]", "7", "junk", '{"question": "a"} {"question": "b"}', '{"question": "a"} junk',
+              '{"question": "a"}, {}', '{"question": "a"}, "b": 1', "{}}", "{}]"]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "r.jsonl").write_text("\n".join(good + broken) + "\n", encoding="utf-8")
+    rows = read_json_records(spark, str(tmp_path / "in"))
+    assert sorted(r.broken_line for r in rows.where("broken_line is not null").collect()) == sorted(broken)
+    kept = rows.where("broken_line is null").collect()
+    assert {(r.question, r.options.A if r.options else None, r.answer) for r in kept} == {
+        ("a\nb", "x", None), (None, None, None), (None, None, "é")}
+    split_broken_lines(rows, str(tmp_path / "records"), str(tmp_path / "broken"))
+    assert spark.read.parquet(str(tmp_path / "records")).count() == len(good)
+    assert spark.read.parquet(str(tmp_path / "broken")).count() == len(broken)
+
+
+def test_folder_jobs_write_the_corpus_of_their_files(spark, tmp_path):
+    # made-up input: five lines of text in two files, and ten records with one broken line
+    (tmp_path / "books").mkdir()
+    (tmp_path / "books" / "a.txt").write_text("one\n\ntwo words\nthree\n")
+    (tmp_path / "books" / "b.txt").write_text("four\nfive\n\n")
+    run_textbook_job(spark, str(tmp_path / "books"), str(tmp_path / "books-corpus"))
+    corpus = spark.read.parquet(str(tmp_path / "books-corpus"))
+    assert (corpus.count(), len(corpus.columns)) == (5, 4)
+    assert {r.sentence for r in corpus.collect()} == {"one", "two words", "three", "four", "five"}
+    options = dict(zip("ABCDE", ["v", "w", "x", "y", "z"]))
+    lines = [json.dumps({"question": f"Which {n}?", "options": options, "answer": "v", "answer_idx": "A",
+                         "meta_info": "step1"}) for n in range(10)]
+    (tmp_path / "qa").mkdir()
+    (tmp_path / "qa" / "r.jsonl").write_text("\n".join([*lines, "{cut"]) + "\n")
+    run_qa_job(spark, str(tmp_path / "qa"), str(tmp_path / "qa-corpus"))
+    corpus = spark.read.parquet(str(tmp_path / "qa-corpus"))
+    assert (corpus.count(), len(corpus.columns)) == (10, 4)
+    assert [r.broken_line for r in spark.read.parquet(str(tmp_path / "qa-corpus-broken-lines")).collect()] == ["{cut"]
+
+
+def test_model_comparison_ranks_each_models_paraphrases(spark, tmp_path):
+    # made-up log: one model's paraphrase lies on its original, the other's on another
+    # sentence; a third paraphrase has no vector yet
+    day = dt.datetime(2024, 1, 1)
+    corpus = [("near", [1.0, 0.0]), ("far", [0.0, 1.0]), ("new", [-1.0, 0.0])]
+    log = [(n, hashlib.md5(s.encode()).hexdigest(), 1, day, day, "ok", t, m, 5) for n, (s, t, m) in enumerate(
+        [("near", "good", "one"), ("far", "bad", "two"), ("new", "unseen", "two")])]
+    tables = {
+        "corpus_vectors": spark.createDataFrame([(s, v, 3, "m") for s, v in corpus],
+            "sentence string, embedding_sentence array<double>, token_sentence int, metadata string"),
+        "rewrite_attempts": spark.createDataFrame(log, "request_id long, sentence_key string, attempt int, "
+            "requested_at timestamp, logged_at timestamp, status string, rewrited_sentence string, "
+            "model string, latency_ms int"),
+        "rewrite_vectors": spark.createDataFrame([("good", [1.0, 0.0], 3)] * 2 + [("bad", [1.0, 0.1], 3)],
+            "rewrited_sentence string, rewrited_sentence_embedding array<double>, rewrited_tokens int")}
+    for name, df in tables.items():
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = {(r.model, r.k): (r.queries, r.accuracy) for r in compare_rewrite_models(spark, str(tmp_path)).collect()
+           if r.metric == "cosine"}
+    assert got == {("one", 1): (1, 1.0), ("one", 5): (1, 1.0), ("one", 10): (1, 1.0),
+                   ("two", 1): (1, 0.0), ("two", 5): (1, 1.0), ("two", 10): (1, 1.0)}
