@@ -7,7 +7,8 @@ nodes named by selected minwise tokens: a node picks its own token positions
 again in the child. Small nodes are compared exhaustively on minwise
 signatures, and the most similar partners become candidate links. Independent
 trees raise the recall. Every link is confirmed on the full shingle sets before
-a distributed union-find joins the classes.
+a distributed union-find joins the classes. Then the nodes are searched again
+for links between groups, until no pair that looks similar is left unconfirmed.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from sentra.llm.store import saved
 from sentra.llm.words import mix, sequence_hashes, word_hashes
 
 #: Minwise tokens in a signature, 16 bits of each; the longer signature is for
-#: documents whose first links failed, and tells similarities twice as sharply.
+#: links between groups, and tells similarities twice as sharply.
 POSITIONS, MANY_POSITIONS = 64, 256
 #: Independent trees; a pair at 0.8 survives one tree two levels deep with
 #: about 0.7, so eight trees miss fewer than one such pair in ten thousand.
@@ -129,12 +130,16 @@ def _descend(share: float, from_root: bool):
     return run
 
 
-def _leaves(path: int, rows: np.ndarray, signatures: np.ndarray, share: float) -> Iterator[np.ndarray]:
-    """Split one node's rows by further tokens until every part is small."""
+def _leaves(path: int, rows: np.ndarray, signatures: np.ndarray, share: float, whole: bool) -> Iterator[np.ndarray]:
+    """Split one node's rows by further tokens until every part is small.
+
+    Close copies, which no token tells apart, stay together if ``whole``, and
+    are cut into blocks around the first of them if not.
+    """
     open_nodes = [(np.array([path], dtype=np.uint64), rows, 0)]
     while open_nodes:
         path, rows, depth = open_nodes.pop()
-        if len(rows) <= SMALL_NODE:
+        if len(rows) <= SMALL_NODE or (whole and depth == MAX_DEPTH):
             yield rows
         elif depth == MAX_DEPTH:
             for start in range(1, len(rows), SMALL_NODE - 1):
@@ -180,26 +185,34 @@ def _partners(node: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, share
 
 
 def _crossing(node: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, share: float,
-              group: np.ndarray, unsettled: np.ndarray) -> np.ndarray:
-    """All similar pairs between groups that have an unsettled row."""
+              group: np.ndarray, nearest: bool) -> np.ndarray:
+    """Similar pairs between groups: each row's most similar one if ``nearest``, else all."""
     found = [np.zeros((0, 2), dtype=np.int64)]
-    for gap in range(1, min(SMALL_NODE, len(node))):
+    other, other_share = np.full(len(node), -1), np.full(len(node), -1)
+    for gap in range(1, len(node)):
         same = node[:-gap] == node[gap:]
         if not same.any():
             break
-        low = np.flatnonzero(same & (group[:-gap] != group[gap:]) & (unsettled[:-gap] | unsettled[gap:]))
+        low = np.flatnonzero(same & (group[:-gap] != group[gap:]))
         for start in range(0, len(low), 65536):
             a = low[start:start + 65536]
-            a = a[_alike(a, a + gap, sizes, signatures, share) >= 0]
-            found.append(np.stack([a, a + gap], 1))
-    return np.concatenate(found)
+            equal = _alike(a, a + gap, sizes, signatures, share)
+            a, equal = a[equal >= 0], equal[equal >= 0]
+            if not nearest:
+                found.append(np.stack([a, a + gap], 1))
+                continue
+            for x, y in ((a, a + gap), (a + gap, a)):
+                hit = equal > other_share[x]
+                other[x[hit]], other_share[x[hit]] = y[hit], equal[hit]
+    links = np.stack([np.arange(len(node)), other], 1)
+    return np.concatenate([*found, links[other >= 0]])
 
 
-def _compare(share: float):
+def _compare(share: float, nearest: bool):
     """Candidate links within nodes; rows come sorted by path, then class.
 
     Where rows carry the group they are in so far, only pairs between groups
-    are of interest.
+    are of interest: each row's ``nearest``, or all.
     """
 
     def links(table: pa.Table) -> pa.RecordBatch:
@@ -210,16 +223,16 @@ def _compare(share: float):
         rows = [np.flatnonzero(shared)]
         nodes = [np.repeat(np.arange(len(starts)), sizes)[shared]]
         sizes_of, signatures = _matrix(table.column("signature").combine_chunks())
-        number = len(starts)
+        number, grouped = len(starts), "group" in table.column_names
         for start, size in zip(starts[sizes > SMALL_NODE], sizes[sizes > SMALL_NODE]):
-            for leaf in _leaves(int(path[start]), np.arange(start, start + size), signatures, share):
+            for leaf in _leaves(int(path[start]), np.arange(start, start + size), signatures, share, grouped):
                 rows.append(leaf)
                 nodes.append(np.full(len(leaf), number))
                 number += 1
         row = np.concatenate(rows)
-        if "group" in table.column_names:
-            group, unsettled = (table.column(name).to_numpy()[row] for name in ("group", "unsettled"))
-            found = row[_crossing(np.concatenate(nodes), sizes_of[row], signatures[row], share, group, unsettled)]
+        if grouped:
+            group = table.column("group").to_numpy()[row]
+            found = row[_crossing(np.concatenate(nodes), sizes_of[row], signatures[row], share, group, nearest)]
         else:
             found = row[_partners(np.concatenate(nodes), sizes_of[row], signatures[row], share)]
         found = np.unique(np.sort(found, axis=1), axis=0)
@@ -271,10 +284,10 @@ def _nodes(classes: DataFrame, share: float) -> DataFrame:
     return nodes if ready is None else ready.union(nodes)
 
 
-def _candidates(nodes: DataFrame, share: float) -> DataFrame:
+def _candidates(nodes: DataFrame, share: float, nearest: bool = True) -> DataFrame:
     """Pairs of classes that meet in a node and look similar."""
     return (nodes.repartition("path").sortWithinPartitions("path", "class")
-            .mapInArrow(_compare(share), "a binary, b binary").distinct())
+            .mapInArrow(_compare(share, nearest), "a binary, b binary").distinct())
 
 
 def _confirm(width: int, percent: int):
@@ -352,23 +365,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     links = saved(_confirmed(pairs, texts, shingle_words, percent), "links")
     roots = connected_components(links)
 
-    # A class whose likeliest partner was not similar enough may have another
-    # one, so its nodes are searched again for every link to other groups.
+    # A link that is the likeliest of neither end may still join two groups. So every
+    # class meets its most similar partner in another group, which joins most of them,
+    # and then all similar pairs that are still between groups are confirmed.
     # Whatever looks similar to anything has a partner by now, and so a text here.
-    failed = pairs.join(links, ["a", "b"], "left_anti")
-    unsettled = saved(failed.select(F.col("a").alias("class")).union(failed.select("b")).distinct(), "unsettled")
-    if not unsettled.isEmpty():
-        standing = classes.join(roots, F.col("class") == F.col("node"), "left").join(
-            unsettled.withColumn("unsettled", F.lit(True)), "class", "left").select(
-            "class", F.xxhash64(F.coalesce("root", "class")).alias("group"),
-            F.coalesce("unsettled", F.lit(False)).alias("unsettled"))
-        paths = nodes.join(unsettled, "class", "left_semi").select("path").distinct()
-        sharper = texts.mapInArrow(_long_signatures(shingle_words), "class binary, signature binary")
-        again = nodes.select("path", "class").join(paths, "path", "left_semi").join(standing.join(sharper, "class"), "class")
-        more = saved(_candidates(again, percent / 100).join(pairs, ["a", "b"], "left_anti"), "candidate-pairs")
-        more = saved(_confirmed(more, texts, shingle_words, percent), "links")
-        if not more.isEmpty():
-            roots = connected_components(roots.union(more))
+    sharper = saved(texts.mapInArrow(_long_signatures(shingle_words), "class binary, signature binary"), "signatures")
+    places = saved(nodes.select("path", "class").join(sharper.select("class"), "class", "left_semi"), "places")
+    for nearest in (True, False):
+        groups = saved(sharper.select("class").join(roots, F.col("class") == F.col("node"), "left").select(
+            "class", F.xxhash64(F.coalesce("root", "class")).alias("group")), "groups")
+        placed = places.join(groups, "class")
+        paths = placed.groupBy("path").agg(F.min("group").alias("least"), F.max("group").alias("greatest")).where("least < greatest")
+        again = placed.join(paths, "path", "left_semi").join(sharper, "class")
+        more = saved(_candidates(again, percent / 100, nearest).join(pairs, ["a", "b"], "left_anti"), "candidate-pairs")
+        links = saved(_confirmed(more, texts, shingle_words, percent), "links")
+        pairs = pairs.union(more)
+        if not links.isEmpty():
+            roots = connected_components(roots.union(links))
 
     rooted = classes.select("class", "least_id").join(roots, F.col("class") == F.col("node"), "left").select(
         "class", "least_id", F.coalesce("root", "class").alias("root"))

@@ -69,6 +69,21 @@ def test_near_duplicates_match_all_pairs(spark, copies):
         i: (len(sets[i]), want[i], want[i] == i) for i in sets}
 
 
+def test_versions_of_versions_are_one_group(spark):
+    """Made-up texts: every version edits the one before, a little or just as much as two near copies may differ."""
+    rng, rows, want = random.Random(1), [], {}
+    for first in range(0, 640, 8):
+        text = words(rng, 150)
+        for version in range(8):
+            rows.append((first + version, " ".join(text)))
+            for place in rng.sample(range(150), 7 if version % 2 else 2):
+                text[place] = "changed" + str(rng.randrange(10_000))
+        want |= components({i: shingles(t, 2) for i, t in rows[first:]}, 80)
+    assert len(set(want.values())) < 100
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(documents(spark, rows), 2, 80).collect()}
+    assert {i: (got[i], want[i]) for i in want if got[i] != want[i]} == {}
+
+
 def test_one_near_duplicate_stays_with_all_its_columns(spark, copies):
     docs = documents(spark, copies + [copies[0], (None, copies[0][1]), (None, "nobody else says this at all")])
     left = near_duplicates.drop_near_duplicates(docs, 2, 80)
