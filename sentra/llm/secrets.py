@@ -3,7 +3,7 @@
 Passwords in assignments, access keys and long hexadecimal strings are found by
 their form. Other random strings show in a byte-pair vocabulary: text packs
 into long tokens, random characters into short ones. So a long string with few
-characters per token counts as a secret, unless it is a digest or an identifier.
+characters per token counts as a secret, unless it is a digest, a UUID or a number.
 """
 
 from __future__ import annotations
@@ -25,12 +25,14 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "random")
 
-#: Strings worth a look for the token test, and those that are digests or identifiers.
+#: Strings worth a look for the token test, and those that are digests, UUIDs or numbers.
 _LONG = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _KNOWN = re.compile(
     r"[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"  # digests
     r"|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"  # UUIDs
-    r"|[A-Za-z]+([_/=+-]+[A-Za-z]+)*[0-9]{0,4}|[0-9_/=+-]+")  # names and numbers
+    r"|[0-9_/=+-]+")  # numbers
+#: What joins the words of a name; it counts as a space, as in the text that the vocabulary packs well.
+_JOINTS = re.compile(r"[_/=+-]+")
 #: Characters per token at or below which a string is random. English has four
 #: to five, base64 of random bytes about one and a half.
 CHARACTERS_PER_TOKEN = 2.0
@@ -59,7 +61,8 @@ def secret_spans(text: str, ranks_file: str) -> list[tuple[int, int, int]]:
     for m in _LONG.finditer(text):
         if _KNOWN.fullmatch(m[0]) or any(start < m.end() and m.start() < end for start, _, end in base):
             continue
-        if len(m[0]) <= CHARACTERS_PER_TOKEN * len(_encoding(ranks_file).encode_ordinary(m[0])):
+        parts = _JOINTS.sub(" ", m[0]).strip()
+        if len(parts) - parts.count(" ") <= CHARACTERS_PER_TOKEN * len(_encoding(ranks_file).encode_ordinary(parts)):
             found.append((m.start(), 3, m.end()))
     return sorted(found)
 

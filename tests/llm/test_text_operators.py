@@ -151,6 +151,17 @@ def test_secret_spans_by_form_and_by_tokens(spark):
     assert len({got[i].base_sha256 for i in (4, 5, 6, 7, 8, 9)}) == 1
 
 
+def test_random_letters_are_secrets_and_names_are_not():
+    """Invented credentials only."""
+    import os
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    for secret in ("qZxKfwLrTvBnCmHjDpQs", "xkqvjwzpfhgtrmbdnclk", "QXKVJZWPFHGTRMBD", "wqKzXvTjRbNpLmHf42", "kQzXvw/TjRbNpLmHfG"):
+        assert secrets.secret_spans(f"see {secret}.", ranks) == [(4, 3, 4 + len(secret))]
+    for name in ("getElementsByClassName", "HTTP_REQUEST_HEADER_FIELDS_TOO_LARGE", "LD_LIBRARY_PATH_64", "/usr/local/lib/python3",
+                 "Rechtsschutzversicherungsgesellschaften", "----------------------"):
+        assert secrets.secret_spans(f"see {name}.", ranks) == []
+
+
 def test_url_verdicts_match_reference_sql(spark):
     urls = ["http://Example.com/en/1?x", "https://www.example.com/en/", "http://a.net/es/x#y", "net/es/", None, "", "x://net",
             "http://net/fr/", "http://mynet/fr/", "http://example.com", "http://exampleXcom/en/", "a://b.com/://c.net/es/", "http://É.com/"] * 2
