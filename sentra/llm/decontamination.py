@@ -150,9 +150,16 @@ class ItemIndex:
 
 
 def _overlap(part: np.ndarray, around: np.ndarray) -> float:
-    """The share of ``part``'s shingles that occur around the passage; 1 if it has no words."""
+    """The share of ``part``'s shingles that occur around the passage; 1 if it has no words.
+
+    Of parts of three to ten words it is the share of words that one place has in
+    the same order, since one changed word would spoil most of their shingles.
+    """
     if not len(part):
         return 1.0
+    if 2 < len(part) <= 2 * OVERLAP_WORDS:
+        places = np.lib.stride_tricks.sliding_window_view(np.pad(around, len(part)), len(part))
+        return float((places == part).mean(axis=1).max())
     width = min(OVERLAP_WORDS, len(part))
     if len(around) < width:
         return 0.0
@@ -217,9 +224,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, coverage: float = 0.5, overlap
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` has ``item_id``,
     ``question`` and ``answer``. Returns doc_id, item_id, the covered share of
-    the item's BM25 mass, the shares of five-word shingles of question and
-    answer found around the passage, and the passage's first word. Case and
-    punctuation do not matter. Null or empty texts match nothing; a null or
+    the item's BM25 mass, the shares of question and answer found around the
+    passage (five-word shingles, or words in parts of up to ten), and the
+    passage's first word. Case and punctuation do not matter. Null or empty texts match nothing; a null or
     empty question or answer counts as present; items of fewer than five words
     cannot be told from ordinary prose and are left out. Repeated rows are
     reported each.
@@ -260,11 +267,8 @@ def drop_leaks(docs: DataFrame, items: DataFrame, coverage: float = 0.5, overlap
 
 
 def as_questions(benchmark: DataFrame) -> DataFrame:
-    """Test items kept as one text: the last sentence is the answer, the rest the question."""
-    last = r"(?s)^(.*[.!?])\s+([^.!?]*[^.!?\s][^.!?]*[.!?]*)\s*$"
-    question, answer = (F.regexp_extract("text", last, n) for n in (1, 2))
-    return benchmark.select("item_id", F.when(question == "", F.col("text")).otherwise(question).alias("question"),
-                            answer.alias("answer"))
+    """Test items kept as one text: all of it is the question, as nothing tells where an answer begins."""
+    return benchmark.select("item_id", F.col("text").alias("question"), F.lit(None).cast("string").alias("answer"))
 
 
 def benchmark_leaks(spark, data_dir: str) -> DataFrame:

@@ -112,6 +112,22 @@ def test_leaks_are_items_in_the_text(spark):
     assert decontamination.find_leaks(docs, tests.limit(0)).count() == 0
 
 
+def test_leaks_with_a_changed_or_missing_end(spark):
+    rng = random.Random(6)
+    items = [(i, words(rng, 40), words(rng, 3 + i % 7)) for i in range(14)]
+    rows = []
+    for i, question, answer in items:
+        changed = [*answer[:len(answer) // 2], "changed", *answer[len(answer) // 2 + 1:]]
+        around = " ".join(words(rng, 100))
+        rows += [(100 + i, f"{around} {' '.join(question)}. {' '.join(changed)}. {around}"), (200 + i, f"{around} {' '.join(question)}.")]
+    docs = documents(spark, rows)
+    whole = spark.createDataFrame([(i, f"{' '.join(q)}. {' '.join(a)}.") for i, q, a in items], "item_id long, text string")
+    found = decontamination.find_leaks(docs, decontamination.as_questions(whole)).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(d + i, i) for i in range(14) for d in (100, 200)}
+    split = spark.createDataFrame([(i, " ".join(q), " ".join(a)) for i, q, a in items], "item_id long, question string, answer string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, split).collect()} == {(100 + i, i) for i in range(14)}
+
+
 def test_quality_model_knows_unseen_texts(spark):
     """Made-up text: sentences are good, shouted lists of symbols are not."""
     rng, rows, good = random.Random(7), [], set()
