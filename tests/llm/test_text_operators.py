@@ -209,6 +209,18 @@ def test_near_equal_lines_match_all_pairs(spark):
     assert line_dedup.group_lines(docs.limit(0)).count() == 0
 
 
+def test_near_equal_lines_without_spaces(spark):
+    """Made-up lines: a changed character anywhere, also among the first, leaves them near-equal."""
+    rng, rows = random.Random(12), []
+    for i in range(200):
+        line = [chr(rng.randrange(0x4E00, 0x9000)) if i % 2 else rng.choice("abcdefghijklmnopqrstuvwxyz/\t") for _ in range(rng.randint(60, 120))]
+        rows.append((2 * i, "".join(line)))
+        line[rng.randrange(16)] = "#"
+        rows.append((2 * i + 1, "".join(line)))
+    got = {r.doc_id: r.kept for r in line_dedup.group_lines(documents(spark, rows)).collect()}
+    assert [i for i in got if got[i] != (i % 2 == 0)] == []
+
+
 def test_licenses_from_notices_and_directories(spark):
     rows = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.py", "code"), (3, "a/b/COPYING", "x\nLicensed under CC BY 4.0."),
             (4, "a/d.py", None), (5, "e/f.py", "Some text.\nLicensed under the Apache License, version 2.0"), (6, None, "text"), (7, "top.py", ""),
