@@ -125,3 +125,17 @@ def file_version_changes(lines: DataFrame) -> DataFrame:
     return (later.join(counts, ["file_path", "new_time"], "left")
             .select("file_path", "file_name", "old_time", "new_time",
                     *[F.coalesce(c, F.lit(0)).alias(c) for c in ("kept", "added", "removed")]))
+
+
+def split_long_lines(lines: DataFrame, limit: int = 510) -> DataFrame:
+    """Non-empty lines cut into passages of at most ``limit`` characters.
+
+    A line within the limit is one passage. A longer one is cut behind the last
+    space or tab within the limit, or at the limit if there is none, and so on.
+    Joined in order of ``passage_no`` (from 1), a line's passages give it exactly.
+    """
+    rest, to_space, full = rf".{{1,{limit}}}+\z", rf".{{0,{limit - 1}}}[ \t]", f".{{{limit}}}"
+    passages = F.regexp_extract_all("value", F.lit(f"(?s)({rest}|{to_space}|{full})"), F.lit(1))
+    return (drop_empty_text(lines)
+            .select("file_path", "file_name", "line_no", F.posexplode(passages).alias("passage_no", "passage"))
+            .withColumn("passage_no", F.col("passage_no") + 1))

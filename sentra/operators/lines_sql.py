@@ -62,3 +62,15 @@ SELECT n.file_path, n.file_name, n.old_time, n.new_time,
        len(o.texts) - len(list_intersect(n.texts, o.texts)) AS removed
 FROM versions n JOIN versions o ON o.file_path = n.file_path AND o.new_time = n.old_time
 """
+
+SPLIT_LONG_LINES_SQL = f"""
+WITH RECURSIVE cut AS (
+  SELECT file_path, file_name, line_no, 0 AS passage_no, CAST(NULL AS VARCHAR) AS passage, value AS rest
+  FROM ({CURRENT_BOOK_LINES_SQL}) WHERE value <> ''
+  UNION ALL
+  SELECT file_path, file_name, line_no, passage_no + 1, rest[:n], rest[n + 1:]
+  FROM (SELECT *, CASE WHEN length(rest) <= 510 THEN 510
+                       ELSE coalesce(nullif(length(regexp_extract(rest[:510], '(?s)^.*[ \\t]')), 0), 510) END AS n
+        FROM cut WHERE rest <> ''))
+SELECT file_path, file_name, line_no, passage_no, passage FROM cut WHERE passage_no > 0
+"""

@@ -10,6 +10,7 @@ from sentra.functions.templates import render_prompt as prompt_text
 from sentra.operators import corpus as C
 from sentra.operators import sampling as S
 from sentra.operators import similarity as SIM
+from sentra.operators import topics as T
 from sentra.operators.rewrite_log import sentence_key
 from sentra.session import scratch_path
 from sentra.sources.tables import read_table, write_table
@@ -102,3 +103,13 @@ def similar_corpus_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_corpus_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate pairs found through SimHash bands; every returned cosine is exact."""
     return SIM.approx_similar_pairs(table(spark, data_dir, "corpus_vectors"), 0.97, 64)
+
+
+def corpus_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every corpus row with its topic, one of twenty; the topics' centres are written as a table."""
+    corpus = table(spark, data_dir, "corpus_vectors").select("sentence", "metadata", "embedding_sentence")
+    dividing, means = T.fit_topics(corpus, k=20)
+    if len(means):
+        write_table(spark.createDataFrame([(i, centre.tolist()) for i, centre in enumerate(means)], "topic int, centre array<double>"),
+                    scratch_path(spark, "topic-centres"))
+    return T.with_topics(corpus, dividing, means)

@@ -37,3 +37,8 @@ def approx_distinct_lines_by_file(spark: SparkSession, data_dir: str) -> DataFra
 def file_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts kept, added and removed by each redelivery of a file."""
     return L.file_version_changes(table(spark, data_dir, "book_lines"))
+
+
+def split_long_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current lines in passages that fit the encoder's 512 tokens, two of them special."""
+    return L.split_long_lines(L.current_book_lines(table(spark, data_dir, "book_lines")), limit=510)
