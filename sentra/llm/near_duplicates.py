@@ -7,8 +7,9 @@ nodes named by selected minwise tokens: a node picks its own token positions
 again in the child. Small nodes are compared exhaustively on minwise
 signatures, and the most similar partners become candidate links. Independent
 trees raise the recall. Every link is confirmed on the full shingle sets before
-a distributed union-find joins the classes. Then the nodes are searched again
-for links between groups, until no pair that looks similar is left unconfirmed.
+a distributed union-find joins the classes. Nodes that still hold several groups are then
+settled inside their tasks: every pair of classes from different groups that looks
+similar is compared on the full sets, and only links that join two groups leave.
 """
 
 from __future__ import annotations
@@ -100,11 +101,12 @@ def _matrix(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _alike(a: np.ndarray, b: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, share: float) -> np.ndarray:
     """Equal positions of each pair, and -1 where it cannot be similar enough."""
-    equal = (signatures[a] == signatures[b]).sum(axis=1)
     positions = signatures.shape[1]
     least = positions * share - MARGIN * np.sqrt(positions * share * (1 - share))
     fits = np.minimum(sizes[a], sizes[b]) >= share * np.maximum(sizes[a], sizes[b])
-    return np.where(fits & (equal >= least), equal, -1)
+    equal = np.full(len(a), -1)
+    equal[fits] = (signatures[a[fits]] == signatures[b[fits]]).sum(axis=1)
+    return np.where(equal >= least, equal, -1)
 
 
 def _descend(share: float, from_root: bool):
@@ -130,16 +132,15 @@ def _descend(share: float, from_root: bool):
     return run
 
 
-def _leaves(path: int, rows: np.ndarray, signatures: np.ndarray, share: float, whole: bool) -> Iterator[np.ndarray]:
+def _leaves(path: int, rows: np.ndarray, signatures: np.ndarray, share: float) -> Iterator[np.ndarray]:
     """Split one node's rows by further tokens until every part is small.
 
-    Close copies, which no token tells apart, stay together if ``whole``, and
-    are cut into blocks around the first of them if not.
+    Close copies, which no token tells apart, are cut into blocks around the first of them.
     """
     open_nodes = [(np.array([path], dtype=np.uint64), rows, 0)]
     while open_nodes:
         path, rows, depth = open_nodes.pop()
-        if len(rows) <= SMALL_NODE or (whole and depth == MAX_DEPTH):
+        if len(rows) <= SMALL_NODE:
             yield rows
         elif depth == MAX_DEPTH:
             for start in range(1, len(rows), SMALL_NODE - 1):
@@ -184,82 +185,120 @@ def _partners(node: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, share
     return links[links[:, 1] >= 0]
 
 
-def _crossing(node: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, share: float,
-              group: np.ndarray, nearest: bool) -> np.ndarray:
-    """Similar pairs between groups: each row's most similar one if ``nearest``, else all."""
-    found = [np.zeros((0, 2), dtype=np.int64)]
-    other, other_share = np.full(len(node), -1), np.full(len(node), -1)
-    for gap in range(1, len(node)):
-        same = node[:-gap] == node[gap:]
-        if not same.any():
-            break
-        low = np.flatnonzero(same & (group[:-gap] != group[gap:]))
-        for start in range(0, len(low), 65536):
-            a = low[start:start + 65536]
-            equal = _alike(a, a + gap, sizes, signatures, share)
-            a, equal = a[equal >= 0], equal[equal >= 0]
-            if not nearest:
-                found.append(np.stack([a, a + gap], 1))
+def _by_node(handle):
+    """Apply ``handle`` to tables of whole nodes; rows come sorted by path."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            for x, y in ((a, a + gap), (a + gap, a)):
-                hit = equal > other_share[x]
-                other[x[hit]], other_share[x[hit]] = y[hit], equal[hit]
-    links = np.stack([np.arange(len(node)), other], 1)
-    return np.concatenate([*found, links[other >= 0]])
+            kept.append(batch)
+            if batch.column("path")[-1].as_py() == kept[0].column("path")[0].as_py():
+                continue
+            table = pa.Table.from_batches(kept)
+            path = table.column("path").to_numpy()
+            last = int(np.searchsorted(path, path[-1]))
+            yield handle(table.slice(0, last))
+            kept = table.slice(last).to_batches()
+        if kept:
+            yield handle(pa.Table.from_batches(kept))
 
+    return run
 
-def _compare(share: float, nearest: bool):
-    """Candidate links within nodes; rows come sorted by path, then class.
 
-    Where rows carry the group they are in so far, only pairs between groups
-    are of interest: each row's ``nearest``, or all.
-    """
+def _pairs(table: pa.Table, links: np.ndarray) -> pa.RecordBatch:
+    names = table.column("class").combine_chunks()
+    return pa.RecordBatch.from_arrays([names.take(pa.array(links[:, 0])), names.take(pa.array(links[:, 1]))], names=["a", "b"])
+
+
+def _compare(share: float):
+    """Candidate links within nodes."""
 
     def links(table: pa.Table) -> pa.RecordBatch:
         path = table.column("path").to_numpy().view(np.uint64)
         starts = np.flatnonzero(np.diff(path, prepend=~path[:1]))
-        sizes = np.diff(np.append(starts, len(path)))
-        shared = np.repeat((sizes > 1) & (sizes <= SMALL_NODE), sizes)
-        rows = [np.flatnonzero(shared)]
-        nodes = [np.repeat(np.arange(len(starts)), sizes)[shared]]
-        sizes_of, signatures = _matrix(table.column("signature").combine_chunks())
-        number, grouped = len(starts), "group" in table.column_names
-        for start, size in zip(starts[sizes > SMALL_NODE], sizes[sizes > SMALL_NODE]):
-            for leaf in _leaves(int(path[start]), np.arange(start, start + size), signatures, share, grouped):
+        counts = np.diff(np.append(starts, len(path)))
+        shared = np.repeat((counts > 1) & (counts <= SMALL_NODE), counts)
+        rows, nodes = [np.flatnonzero(shared)], [np.repeat(np.arange(len(starts)), counts)[shared]]
+        sizes, signatures = _matrix(table.column("signature").combine_chunks())
+        number = len(starts)
+        for start, count in zip(starts[counts > SMALL_NODE], counts[counts > SMALL_NODE]):
+            for leaf in _leaves(int(path[start]), np.arange(start, start + count), signatures, share):
                 rows.append(leaf)
                 nodes.append(np.full(len(leaf), number))
                 number += 1
         row = np.concatenate(rows)
-        if grouped:
-            group = table.column("group").to_numpy()[row]
-            found = row[_crossing(np.concatenate(nodes), sizes_of[row], signatures[row], share, group, nearest)]
-        else:
-            found = row[_partners(np.concatenate(nodes), sizes_of[row], signatures[row], share)]
-        found = np.unique(np.sort(found, axis=1), axis=0)
-        names = table.column("class").combine_chunks()
-        return pa.RecordBatch.from_arrays([names.take(pa.array(found[:, 0])), names.take(pa.array(found[:, 1]))],
-                                          names=["a", "b"])
+        found = row[_partners(np.concatenate(nodes), sizes[row], signatures[row], share)]
+        return _pairs(table, np.unique(np.sort(found, axis=1), axis=0))
+
+    return _by_node(links)
+
+
+def _unsettled(share: float):
+    """The rows that look similar to a row of another group in their node, which is compared whole."""
+
+    def rows(table: pa.Table) -> pa.RecordBatch:
+        sizes, signatures = _matrix(table.column("signature").combine_chunks())
+        path, group = table.column("path").to_numpy(), table.column("group").to_numpy()
+        unsettled = np.zeros(len(group), dtype=bool)
+        for gap in range(1, len(path)):
+            same = path[:-gap] == path[gap:]
+            if not same.any():
+                break
+            low = np.flatnonzero(same & (group[:-gap] != group[gap:]))
+            for start in range(0, len(low), 65536):
+                a = low[start:start + 65536]
+                a = a[_alike(a, a + gap, sizes, signatures, share) >= 0]
+                unsettled[a] = unsettled[a + gap] = True
+        rows = pa.array(np.flatnonzero(unsettled))
+        return pa.RecordBatch.from_arrays([table.column(name).combine_chunks().take(rows) for name in ("path", "class")],
+                                          names=["path", "class"])
+
+    return _by_node(rows)
+
+
+def _joins(group: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, sets: list[np.ndarray], share: float, percent: int):
+    """Links of one node that join groups: a forest over its groups, each link true on the full sets."""
+    shingles, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    codes = np.split(codes.ravel(), np.cumsum([len(s) for s in sets])[:-1])
+    group, marked = group.copy(), np.zeros(len(shingles), dtype=bool)
+    for i in range(1, len(group)):
+        others = np.flatnonzero(group[:i] != group[i])
+        others = others[_alike(others, np.full(len(others), i), sizes, signatures, share) >= 0]
+        if not len(others):
+            continue
+        marked[codes[i]] = True
+        starts = np.cumsum(sizes[others]) - sizes[others]
+        shared = np.add.reduceat(marked[np.concatenate([codes[j] for j in others])].astype(np.int64), starts)
+        marked[codes[i]] = False
+        for j in others[100 * shared >= percent * (sizes[i] + sizes[others] - shared)]:
+            if group[j] != group[i]:
+                group[group == group[j]] = group[i]
+                yield i, j
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            kept.append(batch)
-            table = pa.Table.from_batches(kept)
-            path = table.column("path").to_numpy()
-            last = int(np.searchsorted(path, path[-1]))
-            if last:
-                yield links(table.slice(0, last))
-                kept = table.slice(last).to_batches()
-        if kept:
-            yield links(pa.Table.from_batches(kept))
 
-    return run
+def _settle(share: float, percent: int):
+    """True links between the groups of each node, at most one less than it has rows."""
+
+    def links(table: pa.Table) -> pa.RecordBatch:
+        path, group = table.column("path").to_numpy(), table.column("group").to_numpy()
+        sizes, signatures = _matrix(table.column("signature").combine_chunks())
+        sets = [np.frombuffer(s, dtype=np.uint64) for s in table.column("shingles").to_pylist()]
+        starts = np.flatnonzero(np.diff(path, prepend=~path[:1]))
+        found = [(start + i, start + j) for start, end in zip(starts, np.append(starts[1:], len(path)))
+                 for i, j in _joins(group[start:end], sizes[start:end], signatures[start:end], sets[start:end], share, percent)]
+        return _pairs(table, np.array(found, dtype=np.int64).reshape(-1, 2))
+
+    return _by_node(links)
 
 
-def _nodes(classes: DataFrame, share: float) -> DataFrame:
-    """The classes in every node of every tree that one task can hold."""
+def _nodes(classes: DataFrame, share: float) -> tuple[DataFrame, DataFrame | None]:
+    """The classes in every node of every tree that one task can hold.
+
+    Nodes that stay larger at the last level hold close copies. They are cut into
+    blocks, and also returned whole (``path`` and ``class``), if there are any.
+    """
     shape = "path long, class binary, signature binary"
     nodes = classes.select("class", "signature").mapInArrow(_descend(share, from_root=True), shape)
     ready = None
@@ -274,20 +313,39 @@ def _nodes(classes: DataFrame, share: float) -> DataFrame:
             nodes = saved(crowd.select("path", "class", "signature").mapInArrow(_descend(share, from_root=False), shape),
                           "nodes")
             continue
-        # What is still together shares a token at every level: close copies.
-        # They are cut into blocks, and the node's least class joins every block.
+        # The node's least class joins every block.
         blocks = F.ceil(F.col("count") / (TASK_NODE // 2))
         first = crowd.groupBy("path", "count").agg(F.min(F.struct("class", "signature")).alias("least"))
         nodes = crowd.select(F.xxhash64("path", F.pmod(F.xxhash64("class"), blocks)).alias("path"), "class", "signature").union(
             first.select("path", "least", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"))
             .select(F.xxhash64("path", "block"), "least.class", "least.signature"))
-    return nodes if ready is None else ready.union(nodes)
+        return (nodes if ready is None else ready.union(nodes)), crowd.select("path", "class")
+    return (nodes if ready is None else ready.union(nodes)), None
 
 
-def _candidates(nodes: DataFrame, share: float, nearest: bool = True) -> DataFrame:
-    """Pairs of classes that meet in a node and look similar."""
-    return (nodes.repartition("path").sortWithinPartitions("path", "class")
-            .mapInArrow(_compare(share, nearest), "a binary, b binary").distinct())
+def _block_pairs(crowd: DataFrame, groups: DataFrame) -> DataFrame:
+    """Nodes too large for a task as pairs of blocks that hold several groups.
+
+    A large group has blocks of its own, and these aren't paired with each other.
+    """
+    half = TASK_NODE // 2
+    placed = crowd.join(groups, "class")
+    sizes = placed.groupBy("path", "group").count()
+    small = sizes.where(F.col("count") < half).groupBy("path").agg(F.sum("count").alias("rest"))
+    sizes = sizes.join(small, "path", "left").select(
+        "path", "group", F.when(F.col("count") >= half, F.col("group")).alias("own"),
+        F.ceil(F.when(F.col("count") >= half, F.col("count")).otherwise(F.col("rest")) / half).alias("parts"))
+    blocked = placed.join(sizes, ["path", "group"]).select(
+        "path", "class", "own", F.xxhash64(F.coalesce("own", F.lit(0)), F.pmod(F.xxhash64("class"), "parts")).alias("block"))
+    blocks = blocked.select("path", "own", "block").distinct()
+    other = blocks.select("path", F.col("own").alias("other_own"), F.col("block").alias("other"))
+    pairs = blocks.join(other, "path").where("block <= other and (own is null or other_own is null or own <> other_own)").select(
+        "path", F.xxhash64("path", "block", "other").alias("pair"), F.explode(F.array_distinct(F.array("block", "other"))).alias("block"))
+    return blocked.join(pairs, ["path", "block"]).select(F.col("pair").alias("path"), "class")
+
+
+def _in_nodes(rows: DataFrame, handle, schema: str) -> DataFrame:
+    return rows.repartition("path").sortWithinPartitions("path", "class").mapInArrow(handle, schema)
 
 
 def _confirm(width: int, percent: int):
@@ -315,14 +373,15 @@ def _member_texts(wanted: DataFrame, classes: DataFrame, docs: DataFrame) -> Dat
     return texts.select("class", "text").dropDuplicates(["class"])
 
 
-def _long_signatures(width: int):
+def _full_sets(width: int, positions: int | None):
+    """Per class a signature, or the whole set of shingles if no positions are given."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, splits = word_hashes(batch.column("text"))
             sets = (np.unique(sequence_hashes(words[a:b], width)) for a, b in zip(splits[:-1], splits[1:]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("class"), pa.array([_signature(s, MANY_POSITIONS).tobytes() for s in sets], pa.binary())],
-                names=["class", "signature"])
+            values = [(_signature(s, positions) if positions else s).tobytes() for s in sets]
+            yield pa.RecordBatch.from_arrays([batch.column("class"), pa.array(values, pa.binary())],
+                                             names=["class", "signature" if positions else "shingles"])
 
     return run
 
@@ -358,30 +417,31 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         profiles.where("class is not null").groupBy("class").agg(
             F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "text_key")).alias("member"),
             F.first("signature").alias("signature")), "classes")
-    nodes = _nodes(classes, percent / 100)
-    pairs = saved(_candidates(nodes, percent / 100), "candidate-pairs")
+    share = percent / 100
+    nodes, crowd = _nodes(classes, share)
+    pairs = saved(_in_nodes(nodes, _compare(share), "a binary, b binary").distinct(), "candidate-pairs")
     members = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
     texts = saved(_member_texts(members, classes, docs), "member-texts")
     links = saved(_confirmed(pairs, texts, shingle_words, percent), "links")
     roots = connected_components(links)
 
-    # A link that is the likeliest of neither end may still join two groups. So every
-    # class meets its most similar partner in another group, which joins most of them,
-    # and then all similar pairs that are still between groups are confirmed.
-    # Whatever looks similar to anything has a partner by now, and so a text here.
-    sharper = saved(texts.mapInArrow(_long_signatures(shingle_words), "class binary, signature binary"), "signatures")
-    places = saved(nodes.select("path", "class").join(sharper.select("class"), "class", "left_semi"), "places")
-    for nearest in (True, False):
-        groups = saved(sharper.select("class").join(roots, F.col("class") == F.col("node"), "left").select(
-            "class", F.xxhash64(F.coalesce("root", "class")).alias("group")), "groups")
-        placed = places.join(groups, "class")
-        paths = placed.groupBy("path").agg(F.min("group").alias("least"), F.max("group").alias("greatest")).where("least < greatest")
-        again = placed.join(paths, "path", "left_semi").join(sharper, "class")
-        more = saved(_candidates(again, percent / 100, nearest).join(pairs, ["a", "b"], "left_anti"), "candidate-pairs")
-        links = saved(_confirmed(more, texts, shingle_words, percent), "links")
-        pairs = pairs.union(more)
-        if not links.isEmpty():
-            roots = connected_components(roots.union(links))
+    # A link that is the likeliest of neither end may still join two groups. Whatever
+    # looks similar to anything has a partner by now, and so a text here.
+    sharper = texts.mapInArrow(_full_sets(shingle_words, MANY_POSITIONS), "class binary, signature binary")
+    sharper = saved(sharper.join(roots, F.col("class") == F.col("node"), "left").select(
+        "class", "signature", F.xxhash64(F.coalesce("root", "class")).alias("group")), "signatures")
+    groups = sharper.select("class", "group")
+    places = nodes.select("path", "class")
+    if crowd is not None:
+        places = places.union(_block_pairs(crowd, groups))
+    placed = saved(places.join(groups, "class"), "places")
+    mixed = placed.groupBy("path").agg(F.min("group").alias("least"), F.max("group").alias("greatest")).where("least < greatest")
+    again = placed.join(mixed, "path", "left_semi").select("path", "class").join(sharper, "class")
+    unsettled = saved(_in_nodes(again, _unsettled(share), "path long, class binary"), "unsettled")
+    sets = texts.join(unsettled.select("class").distinct(), "class", "left_semi").mapInArrow(
+        _full_sets(shingle_words, None), "class binary, shingles binary")
+    links = saved(_in_nodes(unsettled.join(sharper, "class").join(sets, "class"), _settle(share, percent), "a binary, b binary"), "links")
+    roots = connected_components(roots.union(links))
 
     rooted = classes.select("class", "least_id").join(roots, F.col("class") == F.col("node"), "left").select(
         "class", "least_id", F.coalesce("root", "class").alias("root"))

@@ -84,6 +84,26 @@ def test_versions_of_versions_are_one_group(spark):
     assert {i: (got[i], want[i]) for i in want if got[i] != want[i]} == {}
 
 
+@pytest.mark.parametrize("task_rows, missed", [(near_duplicates.TASK_NODE, 0), (150, 4)])
+def test_near_misses_stay_apart_in_crowded_nodes(spark, monkeypatch, task_rows, missed):
+    """Made-up versions of one text, most of them a little too different.
+
+    Where no task may hold their nodes whole, links near the limit meet with high probability only.
+    """
+    monkeypatch.setattr(near_duplicates, "TASK_NODE", task_rows)
+    rng, base, rows = random.Random(6), [f"w{i}" for i in range(250)], []
+    for i in range(450):
+        text = list(base)
+        for place in rng.sample(range(250), rng.randrange(1 if i % 3 else 10, 18)):
+            text[place] = f"x{rng.randrange(10**6)}"
+        rows.append((i, " ".join(text)))
+    want = components({i: shingles(t, 2) for i, t in rows}, 80)
+    assert 20 < len(set(want.values())) < 400
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(documents(spark, rows), 2, 80).collect()}
+    wrong = {i: (got[i], want[i]) for i in want if got[i] != want[i]}
+    assert len(wrong) <= missed and all(found == i for i, (found, _) in wrong.items())
+
+
 def test_one_near_duplicate_stays_with_all_its_columns(spark, copies):
     docs = documents(spark, copies + [copies[0], (None, copies[0][1]), (None, "nobody else says this at all")])
     left = near_duplicates.drop_near_duplicates(docs, 2, 80)
