@@ -62,6 +62,7 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     whether that became another copy, and is null for the one left over.
     """
     held_row: pa.Table | None = None
+    last_node, met = None, 0  # the node of the last row, and how many of its rows came before this batch
     for batch in batches:
         table = pa.Table.from_batches([batch])
         if held_row is not None:
@@ -69,8 +70,16 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not table.num_rows:
             continue
         source, node, size, words, order = (table.column(c).to_numpy() for c in ("source_no", "node", "size", "words", "order"))
-        chance = (mix(order.view(np.uint64) + node.astype(np.uint64)) >> np.uint64(11)).astype(np.float64) / 2.0 ** 53
-        same = np.append(False, (source[1:] == source[:-1]) & (node[1:] == node[:-1])).tolist()
+        same = np.append(False, (source[1:] == source[:-1]) & (node[1:] == node[:-1]))
+        # A draw for every meeting, from the row that joins. Its place tells equal rows apart.
+        index = np.arange(len(node)) - (held_row is not None)
+        place = index - np.maximum.accumulate(np.where(same, index[0], index))
+        first = np.logical_and.accumulate(np.append(True, same[1:]))
+        if (source[0], node[0]) == last_node:
+            place[first] += met
+        last_node, met = (source[-1], node[-1]), int(place[-1]) + 1
+        chance = (mix(order.view(np.uint64) ^ mix(place.astype(np.uint64))) >> np.uint64(11)).astype(np.float64) / 2.0 ** 53
+        same = same.tolist()
         size, words, chance = size.tolist(), words.tolist(), chance.tolist()
         up: list[bool | None] = [None] * len(size)
 
@@ -92,9 +101,7 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             gain = min(size[held] - words[held], words[i])
             loss = min(words[held], size[i] - words[i])
-            # One draw for as long as a document is held: short partners move a
-            # long one steadily to a whole copy, not back and forth.
-            move = gain if chance[held] * (gain + loss) < loss else -loss
+            move = gain if chance[i] * (gain + loss) < loss else -loss
             words[held] += move
             words[i] -= move
             open_ = [x for x in (held, i) if not settled(x)]
@@ -116,17 +123,18 @@ def _met(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(_meet, rows.withColumn("up", F.lit(None).cast("boolean")).schema)
 
 
-def mix_sources(docs: DataFrame, weights: list[float], share: float, most: float = 2.0) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: list[float], share: float, most: float = 2.0, size: Column | None = None) -> DataFrame:
     """How often each document enters the mix.
 
-    ``docs`` needs ``text`` and ``source``. Returns ``row`` (all its columns as
+    ``docs`` needs ``source``, and ``text`` unless ``size`` gives its words. All its
+    columns travel with it, so leave out texts that the result needn't hold. Returns ``row`` (all its columns as
     a struct), ``size`` in words, ``source_size``, ``target`` and ``copies``.
     No document is taken more than ``most`` times, rounded up. The outcome
     depends on the rows alone, not on how they are spread over tasks. Texts
     without words take what their source takes whole of every document. Repeated rows
     are documents of their own; a null source is a source.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col("source").alias("of"), word_count(F.col("text")).alias("size"),
+    rows = docs.select(F.struct("*").alias("row"), F.col("source").alias("of"), (word_count(F.col("text")) if size is None else size).alias("size"),
                        F.xxhash64(*docs.columns).alias("order"))
     targets = saved(source_targets(rows.select(F.col("of").alias("source"), "size"), weights, share, most), "source-targets")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -141,12 +149,14 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float, most: float
     nodes = BUCKETS
     while nodes > 1:
         nodes //= FAN_IN
-        level = saved(_met(left.withColumn("node", F.floor(F.col("node") / FAN_IN).cast("int"))), "mix-nodes")
+        left = left.withColumns({"node": F.floor(F.col("node") / FAN_IN).cast("int"), "order": F.xxhash64("order")})
+        level = saved(_met(left), "mix-nodes")
         ready = level.where("up is not null").select("source_no", "leaf", "up")
         decided = ready if decided is None else decided.union(ready)
         left = level.where("up is null").drop("up")
-    # The last document of a source is rounded to the nearer side.
-    decided = decided.union(left.select("source_no", "leaf", F.col("words") * 2 >= F.col("size")))
+    # The last document of a source is taken as often as its share says.
+    chance = F.shiftrightunsigned(F.xxhash64("order"), 11) / F.lit(2.0 ** 53)
+    decided = decided.union(left.select("source_no", "leaf", chance * F.col("size") < F.col("words")))
     last = leaves.where("up is null").drop("up").join(
         decided.withColumnRenamed("leaf", "node"), ["source_no", "node"])
     columns = ["row", "size", "source_size", "target", (F.col("whole") + F.col("up").cast("int")).alias("copies")]
@@ -154,13 +164,21 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float, most: float
 
 
 def mixed(docs: DataFrame, weights: list[float], share: float, most: float = 2.0) -> DataFrame:
-    """The mix itself: every document as often as it is taken, columns unchanged."""
-    taken = mix_sources(docs, weights, share, most).where("copies > 0")
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    """The mix itself: every document as often as it is taken, columns unchanged.
+
+    Sizes and hashes of the rows decide; the texts join only those that are taken.
+    """
+    key = F.xxhash64(*docs.columns)
+    taken = mix_sources(docs.select("source", word_count(F.col("text")).alias("size"), key.alias("key")), weights, share, most, F.col("size"))
+    copies = taken.groupBy(F.col("row.key").alias("key")).agg(F.sum("copies").alias("copies"), F.count("*").alias("rows")).where("copies > 0")
+    found = docs.select(F.struct("*").alias("row"), key.alias("key")).join(copies, "key")
+    alike = found.where("rows > 1").dropDuplicates(["key"])
+    return found.where("rows = 1").union(alike).select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")
 
 
 def source_mix(spark, data_dir: str) -> DataFrame:
     """Words taken of every document when sources weigh 3, 1, 2 in turn and half as many words again are wanted."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return mix_sources(docs.select("doc_id", "source", "text"), [3, 1, 2], share=1.5).select(
+    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    return mix_sources(sizes, [3, 1, 2], share=1.5, size=F.col("size")).select(
         "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

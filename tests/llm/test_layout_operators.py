@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -30,13 +31,24 @@ def test_mix_meets_targets_whatever_the_partitions(spark):
     sources = found.groupBy("row.source").agg(F.first("target").alias("target"), F.first("source_size").alias("words"), F.max("size").alias("longest"),
                                               F.sum(F.col("size") * F.col("copies")).alias("taken")).collect()
     assert abs(sum(s.target for s in sources) - 1.5 * total) < 1e-3
-    # One document is left over at the end and is rounded to the nearer side.
-    assert all(s.target <= 2 * s.words + 1e-9 and abs(s.taken - s.target) <= s.longest / 2 + 1 for s in sources)
+    # One document is left over at the end and is taken or not.
+    assert all(s.target <= 2 * s.words + 1e-9 and abs(s.taken - s.target) <= s.longest + 1 for s in sources)
     assert found.agg(F.max("copies")).first()[0] <= 2
     assert mixing.mixed(docs, [3, 1, 2], 1.5).columns == docs.columns
     assert mixing.mix_sources(docs.limit(0), [3, 1, 2], 1.5).count() == 0
 
 
+@pytest.mark.parametrize("share", [0.2, 0.8])
+def test_documents_are_taken_as_often_as_their_share_says(spark, share):
+    """Six hundred sources of one long, some middling and many short documents, two of each alike."""
+    sizes = [4000, *[400] * 4, *[40] * 45]
+    rows = [(f"s{source}", size, i // 2) for source in range(600) for i, size in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "source string, size long, name int")
+    found = mixing.mix_sources(docs, [1], share, size=F.col("size")).groupBy("size").agg(F.avg("copies").alias("taken"), F.count("*").alias("n"))
+    for row in found.collect():
+        assert abs(row.taken - share) < 4 * (share * (1 - share) / row.n) ** 0.5, row
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     docs = documents(spark).union(spark.range(400).select("id", F.lit("same text " * 9), F.lit("a"), F.lit(1), F.lit(2), F.lit("x")))
     found = sharding.shard_rows(docs, 8)
