@@ -241,6 +241,21 @@ def test_near_equal_lines_without_spaces(spark):
     assert [i for i in got if got[i] != (i % 2 == 0)] == []
 
 
+def test_near_equal_lines_of_code_and_tables(spark):
+    """Made-up indented code, JSON, table rows and addresses, each twice with one character changed."""
+    rng, rows = random.Random(13), []
+    name = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz_") for _ in range(n))
+    for i in range(240):
+        line = [" " * 24 + f"{name(30)}({name(20)})", f'{{"{name(12)}": "{name(40)}",     "{name(9)}": {i}}}',
+                f"|  {name(20)}  |      {name(25)}  |  {i}  |", f"https://{name(12)}.example/{name(20)}/{name(30)}"][i % 4]
+        place = rng.choice([n for n, c in enumerate(line) if c != " "])
+        rows += [(2 * i, line), (2 * i + 1, line[:place] + "#" + line[place + 1:])]
+    sets = {i: {t[n:n + 5] for n in range(len(t) - 4)} for i, t in rows}
+    want = components(sets, 80)
+    got = {r.doc_id: r.kept for r in line_dedup.group_lines(documents(spark, rows)).collect()}
+    assert sum(got.values()) < 260 and [i for i in got if got[i] != (want[i] == i)] == []
+
+
 def test_licenses_from_notices_and_directories(spark):
     rows = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.py", "code"), (3, "a/b/COPYING", "x\nLicensed under CC BY 4.0."),
             (4, "a/d.py", None), (5, "e/f.py", "Some text.\nLicensed under the Apache License, version 2.0"), (6, None, "text"), (7, "top.py", ""),
