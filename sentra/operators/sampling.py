@@ -1,9 +1,9 @@
 """Reproducible sampling that does not depend on partitioning or file layout.
 
 Each row copy draws a uniform number from a hash of (seed, row content, copy
-number); a row is kept when its draw is below the fraction. Identical rows are
-first collapsed with a count (combined map-side), so copies are numbered
-without any sort, and every copy still draws independently.
+number); a row is kept when its draw is below the fraction. Only row digests take
+part in the draw, counted map-side, so repeated rows need no sort and no
+vector or text is shuffled before it is known to be kept.
 """
 
 from __future__ import annotations
@@ -20,27 +20,38 @@ def uniform(*cols: Column) -> Column:
             / F.lit(float(1 << 53)))
 
 
-def sample_fraction(df: DataFrame, fraction: float, seed: int,
-                    draw_col: str | None = None) -> DataFrame:
-    """Bernoulli sample without replacement; ``draw_col`` keeps each kept row's draw."""
-    cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    copies = counted.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))
-                            .alias("_copy"))
-    draw = uniform(F.lit(seed), F.xxhash64(*[F.col(c) for c in cols]), F.col("_copy"))
-    kept = copies.withColumn("_draw", draw).filter(F.col("_draw") < fraction)
-    out = kept.drop("_copy")
-    return out.withColumnRenamed("_draw", draw_col) if draw_col else out.drop("_draw")
+# Copies of one row that are numbered from one array.
+COPIES_AT_ONCE = 10_000
+
+
+def row_draws(df: DataFrame, seed: int) -> DataFrame:
+    """``_key`` (a digest of the row) and ``_draw`` for every row, repeated rows each."""
+    counted = df.select(F.xxhash64(*df.columns).alias("_key")).groupBy("_key").agg(F.count(F.lit(1)).alias("_copies"))
+    first = F.explode(F.sequence(F.lit(1).cast("long"), "_copies", F.lit(COPIES_AT_ONCE).cast("long"))).alias("_first")
+    last = F.least(F.col("_first") + COPIES_AT_ONCE - 1, "_copies")
+    copies = counted.select("_key", "_copies", first).select("_key", F.explode(F.sequence("_first", last)).alias("_copy"))
+    return copies.select("_key", uniform(F.lit(seed), F.col("_key"), F.col("_copy").cast("int")).alias("_draw"))
+
+
+def rows_drawn(df: DataFrame, draws: DataFrame) -> DataFrame:
+    """The rows of ``df`` that ``draws`` names, as often as it names them."""
+    kept = draws.groupBy("_key").agg(F.count(F.lit(1)).alias("_kept"))
+    found = df.withColumn("_key", F.xxhash64(*df.columns)).join(kept, "_key").dropDuplicates(["_key"])
+    return found.select(*df.columns, F.explode(F.array_repeat(F.lit(0), F.col("_kept").cast("int")))).select(*df.columns)
+
+
+def sample_fraction(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Bernoulli sample without replacement."""
+    return rows_drawn(df, row_draws(df, seed).filter(F.col("_draw") < fraction))
 
 
 def sample_capped(df: DataFrame, fraction: float, seed: int, cap: int) -> DataFrame:
     """The sample, then at most ``cap`` rows: those with the smallest draws.
 
-    The cap is a per-partition top-``cap`` followed by one merge of those
+    The cap is a per-partition top-``cap`` of digests followed by one merge of those
     bounded lists (``TakeOrderedAndProject``).
     """
-    sampled = sample_fraction(df, fraction, seed, draw_col="_draw")
-    return sampled.orderBy("_draw").limit(cap).drop("_draw")
+    return rows_drawn(df, row_draws(df, seed).filter(F.col("_draw") < fraction).orderBy("_draw").limit(cap))
 
 
 def distinct_by(df: DataFrame, key: str, seed: int) -> DataFrame:

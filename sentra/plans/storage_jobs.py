@@ -36,15 +36,18 @@ def corpus_table_roundtrip(spark: SparkSession, data_dir: str, fmt: str = "parqu
     return read_table(spark, path, fmt).select(*CORPUS_COLUMNS)
 
 
-def overwrite_table_versions(spark: SparkSession, data_dir: str,
-                             fmt: str = "parquet") -> DataFrame:
-    """Version 1: the corpus; version 2 overwrites it with rows below 512 tokens."""
+def overwrite_table_versions(spark: SparkSession, data_dir: str, fmt: str = "parquet",
+                             options: dict | None = None) -> DataFrame:
+    """Version 1: the corpus; version 2 overwrites it with rows below 512 tokens.
+
+    ``options`` go to the table format, for writing and for reading.
+    """
     corpus = table(spark, data_dir, "corpus_vectors").select(*CORPUS_COLUMNS)
     path = scratch_path(spark, "versioned-corpus")
-    v1 = overwrite_version(corpus, path, fmt)
-    v2 = overwrite_version(corpus.filter(F.col("token_sentence") < 512), path, fmt)
-    return (read_version(spark, path, v1, fmt).select(F.lit(v1).alias("version"), *CORPUS_COLUMNS)
-            .unionByName(read_version(spark, path, v2, fmt)
+    v1 = overwrite_version(corpus, path, fmt, options)
+    v2 = overwrite_version(corpus.filter(F.col("token_sentence") < 512), path, fmt, options)
+    return (read_version(spark, path, v1, fmt, options).select(F.lit(v1).alias("version"), *CORPUS_COLUMNS)
+            .unionByName(read_version(spark, path, v2, fmt, options)
                          .select(F.lit(v2).alias("version"), *CORPUS_COLUMNS)))
 
 

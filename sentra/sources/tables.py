@@ -31,10 +31,10 @@ def materialize(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
 
 
 def export_parquet(df: DataFrame, path: str, files: int = 64) -> None:
-    """Write ``df`` as exactly ``files`` Parquet data files; fail if ``path`` exists.
+    """Write ``df`` as ``files`` Parquet data files; fail if ``path`` exists.
 
-    Rows are spread round-robin, so every file gets data when there are enough
-    rows; empty partitions still produce a (row-less) file each.
+    Rows are spread round-robin. With fewer rows than ``files``, there are only as
+    many files as rows, since Spark writes none for an empty partition.
     """
     (df.repartition(files).write.mode("errorifexists")
      .option("parquet.enable.summary-metadata", "false").parquet(path))
