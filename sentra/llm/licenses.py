@@ -1,7 +1,7 @@
 """Licences of files, from notices in their text or from a directory above them.
 
-Lines and whole texts are compared with licence templates by the cosine of
-their TF-IDF vectors. A file without a notice of its own takes the licence of
+Lines, windows of lines and whole texts are compared with licence templates by the
+cosine of their TF-IDF vectors. A file without a notice of its own takes the licence of
 the nearest directory above it that holds a licence file.
 """
 
@@ -15,19 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sentra.llm.license_texts import LICENSE_TEXTS
+from sentra.llm.store import saved
 from sentra.llm.words import NOT_ALPHANUMERIC, word_hashes
 
-#: Notices by SPDX identifier.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("MIT", "Released under the MIT License."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-]
+#: A notice may be wrapped: windows have so many lines, and hold the line that caught the eye among the first three.
+WINDOW_LINES = (1, 2, 3, 5, 8, 12, 18, 26, 36)
+#: A window as near as this to a template ends the search in a file.
+SURE = 0.98
 #: Names of files that speak for their directory.
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|copyright|notice)([._-][^/]*)?$"
 
@@ -42,6 +37,8 @@ class Templates:
     def __init__(self, notices: list[tuple[str, str]], documents: int, frequency: dict[int, int]):
         self.names = [name for name, _ in notices]
         words, splits = _words(pa.array([text for _, text in notices]))
+        #: No window of more words than this comes near a template.
+        self.longest = 2 * int(np.diff(splits).max())
         self.terms = np.unique(words)
         known = np.array([frequency.get(t, 0) for t in self.terms.view(np.int64).tolist()])
         self.idf = np.log((documents + 1) / (known + 1)) + 1
@@ -104,10 +101,16 @@ def _own_licenses(files: DataFrame, templates: Templates, least: float) -> DataF
             at = np.minimum(np.searchsorted(anchors, words), len(anchors) - 1)
             notices = np.unique(np.searchsorted(splits, np.flatnonzero(anchors[at] == words), side="right") - 1)
             best: dict[int, tuple[float, str]] = {}
-            for line in notices:
-                row = int(of[line])
-                best[row] = max(best.get(row, (0.0, "")), templates.best(words[splits[line]:splits[line + 1]]))
             first = np.searchsorted(of, np.arange(len(lines) + 1))
+            tried = set()
+            for line in notices.tolist():
+                row = int(of[line])
+                for size in WINDOW_LINES:
+                    for start in range(max(int(first[row]), line - min(2, size - 1)), line + 1):
+                        window = int(splits[start]), int(splits[min(start + size, int(first[row + 1]))])
+                        if best.get(row, (0.0, ""))[0] < SURE and window not in tried and window[1] - window[0] <= templates.longest:
+                            tried.add(window)
+                            best[row] = max(best.get(row, (0.0, "")), templates.best(words[slice(*window)]))
             for row in best:  # a licence file may spread its text over several lines
                 best[row] = max(best[row], templates.best(words[splits[first[row]]:splits[first[row + 1]]]))
             found = [best.get(row, (0.0, "")) for row in range(batch.num_rows)]
@@ -122,7 +125,7 @@ def _directory(path: Column) -> Column:
     return F.regexp_extract(path, r"(?s)^(.*)/", 1)
 
 
-def scan_licenses(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, least: float = 0.8) -> DataFrame:
+def scan_licenses(files: DataFrame, notices: list[tuple[str, str]] = LICENSE_TEXTS, least: float = 0.8) -> DataFrame:
     """The licence of every file.
 
     ``files`` needs ``doc_id``, ``path`` and ``text``. Returns doc_id, path,
@@ -132,7 +135,7 @@ def scan_licenses(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, le
     in a directory the first by name. Null texts have no notice, files
     without a path inherit nothing, and repeated rows are reported each.
     """
-    own = _own_licenses(files, Templates(notices, *_frequencies(files, notices)), least)
+    own = saved(_own_licenses(files, Templates(notices, *_frequencies(files, notices)), least), "own-licenses")
     directories = own.select(_directory(F.col("path")).alias("directory")).where("directory is not null").distinct()
     granted = own.where(F.col("path").rlike(LICENSE_FILE) & F.col("license").isNotNull()).groupBy(
         _directory(F.col("path")).alias("above")).agg(F.min(F.struct("path", "license")).alias("grant"))

@@ -57,9 +57,11 @@ def secret_spans(text: str, ranks_file: str) -> list[tuple[int, int, int]]:
         found += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    base = list(found)
+    base, place, reach = sorted(found), 0, 0
     for m in _LONG.finditer(text):
-        if _KNOWN.fullmatch(m[0]) or any(start < m.end() and m.start() < end for start, _, end in base):
+        while place < len(base) and base[place][0] < m.end():  # long strings and spans both come in order
+            reach, place = max(reach, base[place][2]), place + 1
+        if reach > m.start() or _KNOWN.fullmatch(m[0]):
             continue
         parts = _JOINTS.sub(" ", m[0]).strip()
         if len(parts) - parts.count(" ") <= CHARACTERS_PER_TOKEN * len(_encoding(ranks_file).encode_ordinary(parts)):

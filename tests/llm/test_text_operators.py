@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
+import time
 import zlib
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from sentra.llm import (decontamination, licenses, line_dedup, near_duplicates, quality, secrets, url_rules)
+from sentra.llm import (decontamination, license_texts, licenses, line_dedup, near_duplicates, quality, secrets, url_rules)
 
 SHAPE = "doc_id long, text string, lang string, source string, row string, class string, score string"
 
@@ -273,3 +275,29 @@ def test_held_out_third_is_by_checksum(spark, data_root):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{data_root}/sf0.01/labels.parquet").collect()}
     judged = [r.predicted == labels[r.doc_id] for r in rows if r.held_out and r.doc_id in labels]
     assert sum(judged) >= 0.95 * len(judged)
+
+
+def test_standard_licenses_are_recognised(spark):
+    wrap = lambda text, mark="": "\n".join(mark + line for line in textwrap.wrap(text, 68))
+    head = "Copyright (c) 2021 Some Body\n\n"
+    texts = {
+        "MIT": ["MIT License\n\n" + head + wrap(license_texts.MIT_TEXT), head + wrap(license_texts.MIT_TEXT), "# SPDX-License-Identifier: MIT\nimport os"],
+        "Apache-2.0": [head + wrap(license_texts.APACHE_HEADER, "// ") + "\n\nint main() { return 0; }", "SPDX-License-Identifier: Apache-2.0"],
+        "GPL-3.0": ["GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nPreamble", wrap(license_texts.GPL_HEADER.format(3), " * ") + "\ncode();"],
+        "BSD-3-Clause": ["BSD 3-Clause License\n\n" + head + wrap(" ".join([license_texts.BSD_START, license_texts.BSD_THIRD, license_texts.BSD_END]))],
+        "MPL-2.0": [wrap(license_texts.MPL_HEADER, "# ") + "\nprint(1)"],
+        None: ["We compared how a license such as the MIT one spreads among projects, and what the law says about software.",
+               "The committee gave the restaurant a license to sell drinks in the garden until midnight.", "free software\nfor everybody"],
+    }
+    rows = [(name, text) for name, some in texts.items() for text in some]
+    files = spark.createDataFrame([(i, f"d{i}/file", text) for i, (_, text) in enumerate(rows)], "doc_id long, path string, text string")
+    plenty = spark.range(1000, 3000).select("id", F.lit("x/y"), F.lit("an ordinary text of the corpus, and not a licence"))
+    got = {r.doc_id: r.license for r in licenses.scan_licenses(files.union(plenty)).where("doc_id < 1000").collect()}
+    assert {i: (got[i], name) for i, (name, _) in enumerate(rows) if got[i] != name} == {}
+
+
+def test_many_secrets_in_one_text_take_linear_time():
+    text = " ".join(f"token={i:032x} x" for i in range(40_000))
+    start = time.perf_counter()
+    assert len(secrets.secret_spans(text, "no vocabulary is needed where every long string is a secret already")) >= 40_000
+    assert time.perf_counter() - start < 10
