@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from sentra.operators import keyword_search as K
+from sentra.operators import subjects as S
 from sentra.operators import topics as T
 from sentra.operators.lines import split_long_lines
 from sentra.operators.rank_fusion import compare_search_methods
@@ -139,3 +140,45 @@ def test_passages_join_to_their_line(spark):
             want, rest = [*want, rest[:cut]], rest[cut:]
         assert got.get(i, []) == want + [rest] * bool(rest)
     assert len(got[len(texts) + 2]) == 10_000
+
+
+def test_question_subjects_match_plain_naive_bayes(spark):
+    rng = random.Random(5)
+    books = {"a.txt": "Anatomy", "b.txt": "Biology", "c.txt": "Biology", "d.txt": None, "empty.txt": "Zoology"}
+    lines = [(name, " ".join(f"{name[0]}{rng.randrange(9)}" if rng.random() < 0.3 else f"W{rng.randrange(30)}" for _ in range(12)))
+             for name in ["a.txt", "b.txt", "c.txt", "d.txt", "unlisted.txt"] for _ in range(20)]
+    lines += [lines[0], ("empty.txt", " ... ")]
+    questions = [" ".join(rng.choice(line.split()) for _ in range(7)) for _, line in lines[:100]] + ["", "unheard?", "d1 w3 w3", None, "W3 w5", "W3 w5"]
+
+    text: dict[str, Counter] = {}
+    for name, line in lines:
+        if books.get(name) and words(line):
+            text.setdefault(books[name], Counter()).update(words(line))
+    vocabulary = set().union(*text.values())
+
+    def expected(question):
+        known = [w for w in words(question) if w in vocabulary]
+        if not known:
+            return None, None
+        weight = {s: math.prod((c[w] + 1) / (sum(c.values()) + len(vocabulary)) for w in known) for s, c in text.items()}
+        best = min(s for s in weight if weight[s] >= max(weight.values()) * (1 - 1e-6))
+        return best, weight[best] / sum(weight.values())
+
+    weights = S.learn_word_weights(spark.createDataFrame(lines, "file_name string, value string"),
+                                   spark.createDataFrame(list(books.items()), "file_name string, subject string"))
+    asked = spark.createDataFrame([(q,) for q in questions], "question string")
+    got = {r.question: (r.subject, r.probability) for r in S.label_questions(asked, weights).collect()}
+    assert got.keys() == {q for q in questions if q is not None}
+    for question, (subject, probability) in got.items():
+        want = expected(question)
+        assert subject == want[0]
+        assert probability == want[1] or math.isclose(probability, want[1], rel_tol=1e-9)
+    assert {s for s, _ in got.values()} == {"Anatomy", "Biology", None}
+
+
+def test_question_subjects_tie_and_missing_textbooks(spark):
+    asked = spark.createDataFrame([("heart",)], "question string")
+    catalog = spark.createDataFrame([("b", "B"), ("a", "A")], "file_name string, subject string")
+    lines = spark.createDataFrame([("a", "Heart"), ("b", "heart")], "file_name string, value string")
+    assert S.label_questions(asked, S.learn_word_weights(lines, catalog)).collect() == [("heart", "A", 0.5)]
+    assert S.label_questions(asked, S.learn_word_weights(lines.limit(0), catalog)).collect() == [("heart", None, None)]
