@@ -19,10 +19,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sentra.llm.store import saved
+from sentra.llm.store import free_name, saved
 from sentra.llm.words import NOT_ALPHANUMERIC, sequence_hashes, word_hashes
 
 #: Word pairs of an index segment, and steps between passages of twice that length:
@@ -38,6 +38,9 @@ OVERLAP_WORDS = 5
 #: small enough to send to every executor, and one pass over the documents each.
 INDEX_WORDS = 2_000_000
 
+#: What separates words, and what they are made of, as `_words` has it.
+_GAP, _WORD = r"[\x00-\x7F&&[^0-9A-Za-z]]", r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
+
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
@@ -199,24 +202,37 @@ def _matches(index: ItemIndex, texts: pa.Array, coverage: float, overlap: float)
             yield row, item, *match
 
 
-def _indexes(items: DataFrame) -> list[ItemIndex]:
-    """Indexes over all test items, with document frequencies of the whole set."""
+def _indexes(items: DataFrame) -> Iterator[ItemIndex]:
+    """Indexes over all test items of five words or more, one after the other.
+
+    Document frequencies are those of the whole set.
+    """
     rows = saved(items.select("item_id", F.col("question").cast("string"), F.col("answer").cast("string")).mapInArrow(
         _sequences, "item_id long, question binary, answer binary, n_words long").where(F.col("n_words") >= OVERLAP_WORDS), "test-items")
     total = rows.agg(F.sum("n_words").alias("words"),
                      F.sum(F.ceil((F.col("n_words") - 1) / SEGMENT_WORDS)).alias("segments")).first()
     if not total.words:
-        return []
+        return
     frequency = saved(rows.mapInArrow(_postings, "term long").groupBy("term").count(), "term-frequencies")
     parts = math.ceil(total.words / INDEX_WORDS)
-    indexes = []
     for part in range(parts):
         here = rows.where(F.pmod(F.xxhash64("question", "answer"), F.lit(parts)) == part)
         held = here.orderBy("n_words", "item_id", "question").collect()
         if held:
             known = frequency.join(here.mapInArrow(_postings, "term long").distinct(), "term").collect()
-            indexes.append(ItemIndex(held, {r.term: r["count"] for r in known}, total.segments, total.words / total.segments))
-    return indexes
+            yield ItemIndex(held, {r.term: r["count"] for r in known}, total.segments, total.words / total.segments)
+
+
+def _short_text(text: Column) -> Column:
+    """The words of a text of one to four words, null for any other; reads no text beyond its fifth word."""
+    short = F.lower(text).rlike(rf"^{_GAP}*+(?:{_WORD}++{_GAP}*+){{1,{OVERLAP_WORDS - 1}}}\z")
+    return F.when(short, F.trim(F.regexp_replace(F.lower(text), f"{_GAP}+", " ")))
+
+
+def _short_items(items: DataFrame) -> DataFrame:
+    """Items of one to four words, with their whole text as ``words``."""
+    text = F.concat_ws(" ", F.col("question").cast("string"), F.col("answer").cast("string"))
+    return saved(items.select("item_id", _short_text(text).alias("words")).where("words is not null"), "short-items")
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, coverage: float = 0.5, overlap: float = 0.5) -> DataFrame:
@@ -227,9 +243,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, coverage: float = 0.5, overlap
     the item's BM25 mass, the shares of question and answer found around the
     passage (five-word shingles, or words in parts of up to ten), and the
     passage's first word. Case and punctuation do not matter. Null or empty texts match nothing; a null or
-    empty question or answer counts as present; items of fewer than five words
-    cannot be told from ordinary prose and are left out. Repeated rows are
-    reported each.
+    empty question or answer counts as present. Items of fewer than five words
+    cannot be told from ordinary prose, so only documents that are nothing but
+    such an item hold it. Repeated rows are reported each.
     """
     spark = docs.sparkSession
     shape = "doc_id long, item_id long, coverage double, question_overlap double, answer_overlap double, word_position long"
@@ -248,6 +264,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, coverage: float = 0.5, overlap
                     names=["doc_id", "item_id", "coverage", "question_overlap", "answer_overlap", "word_position"])
 
         found.append(docs.select("doc_id", "text").mapInArrow(run, shape))
+    short = _short_items(items)
+    if not short.isEmpty():
+        whole = docs.select("doc_id", _short_text(F.col("text")).alias("words")).where("words is not null").join(short, "words")
+        found.append(whole.select(F.col("doc_id").cast("long"), F.col("item_id").cast("long"), *[F.lit(1.0)] * 3, F.lit(0).cast("long")).toDF(
+            "doc_id", "item_id", "coverage", "question_overlap", "answer_overlap", "word_position"))
     return functools.reduce(DataFrame.union, found) if found else spark.createDataFrame([], shape)
 
 
@@ -263,6 +284,11 @@ def drop_leaks(docs: DataFrame, items: DataFrame, coverage: float = 0.5, overlap
                 yield batch.filter(pa.array(clean))
 
         docs = docs.mapInArrow(run, docs.schema)
+    short = _short_items(items)
+    if not short.isEmpty():
+        words, item = _short_text(F.col("text")), free_name(docs, "item")
+        clean = docs.where(words.isNotNull()).join(short.select(F.col("words").alias(item)), words == F.col(item), "left_anti")
+        docs = docs.where(words.isNull()).union(clean)
     return docs
 
 

@@ -134,6 +134,16 @@ def test_leaks_are_items_in_the_text(spark):
     assert decontamination.find_leaks(docs, tests.limit(0)).count() == 0
 
 
+def test_short_items_leak_only_as_whole_texts(spark):
+    items = spark.createDataFrame([(1, "Capital of Peru?", "Lima"), (2, "Größe", None), (3, "?!", "")], "item_id long, question string, answer string")
+    docs = documents(spark, [(1, " capital of peru: LIMA!\n"), (2, "The capital of Peru is Lima, as all know."), (3, "größe"), (4, "?!"),
+                             (5, ""), (6, None), (7, "Capital of Peru Lima again"), (8, "größe")])
+    found = decontamination.find_leaks(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (3, 2), (8, 2)]
+    left = decontamination.drop_leaks(docs, items)
+    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [2, 4, 5, 6, 7]
+
+
 def test_leaks_with_a_changed_or_missing_end(spark):
     rng = random.Random(6)
     items = [(i, words(rng, 40), words(rng, 3 + i % 7)) for i in range(14)]
