@@ -64,6 +64,19 @@ def test_best_passages_equal_all_scores(spark):
     assert K.best_passages(frame(questions, "question"), frame([], "passage")).count() == 0
 
 
+def test_postings_are_copied_for_few_blocks():
+    for questions, segments, most in ((200_000, 28, 10), (20_000, 3, 30), (100, 1, 1)):
+        assert math.ceil(questions / K.block_size(questions, segments, tasks=12)) <= most
+
+
+def test_leading_places_hold_ties():
+    scores = np.round(np.random.default_rng(5).random(5_000), 2) * (np.arange(5_000) % 3 > 0)
+    for size, k in ((5_000, 10), (5_000, 60), (5_000, 4_000), (40, 10), (3, 10)):
+        some = scores[:size]
+        least = max(np.sort(some)[-min(k, size)], 1e-9)
+        assert K.leading_places(some, k).tolist() == np.flatnonzero(some >= least).tolist()
+
+
 def test_exam_answers_follow_the_evidence(spark):
     passages = ["Heart failure causes oedema", "Aspirin thins the blood", "Insulin lowers sugar"]
     exam = [("What thins blood?", ("insulin", "ASPIRIN"), "B"), ("What lowers sugar?", ("insulin", "aspirin"), "B"),
