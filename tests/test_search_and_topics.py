@@ -64,6 +64,15 @@ def test_best_passages_equal_all_scores(spark):
     assert K.best_passages(frame(questions, "question"), frame([], "passage")).count() == 0
 
 
+def test_variants_score_as_whole_questions(spark):
+    index = K.build_index(spark.createDataFrame([(t,) for t in made_up_texts(300, 4)], "passage string"), segment_rows=100)
+    base, more = "the heart w1", ["lung w2", "", "w1 w3"]
+    asked = spark.createDataFrame([(1, base.split(), [m.split() for m in more])], "question_id long, words array<string>, variants array<array<string>>")
+    whole = spark.createDataFrame([(i, sorted({*base.split(), *m.split()})) for i, m in enumerate(more)], "question_id long, words array<string>")
+    found = lambda rows, key: {(r[key], r.segment, r.place, r["rank"]): round(r.score, 9) for r in rows.collect()}
+    assert found(K.search(asked, index, 3), "variant") == found(K.search(whole, index, 3), "question_id")
+
+
 def test_postings_are_copied_for_few_blocks():
     for questions, segments, most in ((200_000, 28, 10), (20_000, 3, 30), (100, 1, 1)):
         assert math.ceil(questions / K.block_size(questions, segments, tasks=12)) <= most
