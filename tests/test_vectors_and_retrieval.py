@@ -160,3 +160,24 @@ def test_hashing_encoder_paths_agree(spark):
                     hashing_token_count_column(F.col("t")).alias("n")).collect()
     for r, v, n in zip(got, vecs, counts):
         assert list(r.v) == list(v) and r.n == n
+
+
+class CountingEncoder(HashingEncoder):
+    """Refuses more texts at once than a worker should hold vectors of."""
+
+    def encode(self, texts):
+        assert len(texts) == len(set(texts)) <= 1000
+        return super().encode(texts)
+
+
+def test_embedding_keeps_rows_and_never_broadcasts_vectors(spark):
+    from sentra.operators.embed import with_embedding
+    rows = [(i, None if i % 50 == 0 else f"text {i % 2500}", {"k": i}) for i in range(5000)]
+    frame = spark.createDataFrame(rows, "id long, text string, more map<string,long>").coalesce(1)
+    embedded = with_embedding(frame, "text", CountingEncoder(dim=4))
+    assert "Join" not in embedded._jdf.queryExecution().toString()
+    got = sorted(embedded.collect())
+    assert [(r.id, r.text, r.more) for r in got] == rows
+    vectors, counts = HashingEncoder(dim=4).encode([text or "" for _, text, _ in rows])
+    assert [(r.embedding, r.tokens) for r in got] == [
+        (None, None) if text is None else (v.tolist(), n) for (_, text, _), v, n in zip(rows, vectors, counts)]
