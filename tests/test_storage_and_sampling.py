@@ -108,6 +108,18 @@ def test_upsert_any_order_same_table(spark, tmp_path):
     assert results[0] == results[1] == [("p/a.txt", 1, "new one"), ("p/b.txt", 1, "bee")]
 
 
+def test_repeated_delivery_writes_nothing(spark, tmp_path):
+    from sentra.encoders.hashing import HashingEncoder
+    from sentra.plans.upsert import apply_delivery
+    from sentra.sources.versions import committed_versions
+    schema = ("file_path string, file_name string, file_size long, "
+              "file_modification_time timestamp, line_no long, value string")
+    first, later = (spark.createDataFrame([("p/a.txt", "a.txt", 1, dt.datetime(2026, month, 1), 1, "text")], schema) for month in (1, 2))
+    path = str(tmp_path / "u")
+    assert [apply_delivery(spark, path, d, HashingEncoder(dim=8)) for d in (first, first, later, first, later)] == [1, 1, 2, 2, 2]
+    assert committed_versions(spark, path) == [1, 2]
+
+
 def test_broken_json_lines_are_kept_apart(spark, tmp_path):
     # made-up lines; every one that is not a single JSON object counts as broken
     good = ['{"question": "a\\nb", "options": {"A": "x"}}', "{}", '{"question": null, "answer": "é"}']
