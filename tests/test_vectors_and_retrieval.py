@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -181,3 +183,22 @@ def test_embedding_keeps_rows_and_never_broadcasts_vectors(spark):
     vectors, counts = HashingEncoder(dim=4).encode([text or "" for _, text, _ in rows])
     assert [(r.embedding, r.tokens) for r in got] == [
         (None, None) if text is None else (v.tolist(), n) for (_, text, _), v, n in zip(rows, vectors, counts)]
+
+
+def test_similar_pairs_of_any_blocks_equal_all_cosines(spark):
+    from sentra.operators import similarity as S
+    from sentra.operators.scoring import pair_measures
+    rng = np.random.default_rng(11)
+    vectors = np.repeat(rng.normal(size=(60, 8)), 5, axis=0) + rng.normal(size=(300, 8)) * 0.15
+    vectors[7], vectors[8:40] = 0, vectors[8]
+    texts = [f"text {i // 2 if i < 60 else i}" for i in range(300)]
+    corpus = spark.createDataFrame([(t, v.tolist()) for t, v in zip(texts, vectors)], "sentence string, embedding_sentence array<double>")
+    cosine = pair_measures(vectors, vectors, ("cosine",))["cosine"]
+    rows = {(t, tuple(v)): i for i, (t, v) in enumerate(zip(texts, vectors))}.values()
+    want = sorted((texts[i], texts[j], cosine[i, j]) for i in rows for j in rows if texts[i] != texts[j] and cosine[i, j] >= 0.97)
+    assert len(want) > 500
+    for block_rows in (None, 40):
+        assert sorted(map(tuple, S.similar_pairs(corpus, 0.97, 8, block_rows).collect())) == want
+    for block_rows in (2048, 10):
+        got = [tuple(r) for r in S.approx_similar_pairs(corpus, 0.97, 8, block_rows=block_rows).collect()]
+        assert len(got) >= 0.9 * len(want) and not Counter(got) - Counter(want)
