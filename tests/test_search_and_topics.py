@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from sentra.operators import keyword_search as K
@@ -78,6 +79,20 @@ def test_postings_are_copied_for_few_blocks():
         assert math.ceil(questions / K.block_size(questions, segments, tasks=12)) <= most
 
 
+def test_questions_are_copied_for_several_segments_at_once():
+    assert math.ceil(28 / K.segments_at_once(28, 4, tasks=12)) == 7
+    assert K.segments_at_once(3, 5, tasks=12) == 1
+    found = pd.DataFrame({"question_id": [1, 1, 1, 2, 1], "variant": [0, 0, 0, 0, 1], "segment": [0, 1, 2, 0, 1], "place": range(5),
+                          "score": [2.0, 3.0, 3.0 * (1 - 1e-10), 1.0, 1.0]})
+    assert sorted(K.leading_rows(found, 1)["place"]) == [1, 2, 3, 4]
+
+
+def test_words_are_counted_within_their_text(spark):
+    texts = ["The a the, THE b-a then", "", "?!", "word " * 20_000]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(K.word_counts(F.col("text"))).collect()
+    assert [sorted(r[0]) for r in rows] == [["a a", "b", "the the the", "then"], [], [], [" ".join(["word"] * 20_000)]]
+
+
 def test_leading_places_hold_ties():
     scores = np.round(np.random.default_rng(5).random(5_000), 2) * (np.arange(5_000) % 3 > 0)
     for size, k in ((5_000, 10), (5_000, 60), (5_000, 4_000), (40, 10), (3, 10)):
