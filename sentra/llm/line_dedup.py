@@ -3,7 +3,9 @@
 Minwise hashes of character shingles give every distinct line a signature.
 Lines that agree on any band of it are compared by the exact Jaccard
 similarity of all their character shingles, and a distributed union-find joins
-the similar ones, so that one line of each group can stay.
+the similar ones, so that one line of each group can stay. Lines that very many
+others agree with first meet a few of these; whatever then is in different groups
+is compared pair by pair.
 """
 
 from __future__ import annotations
@@ -19,6 +21,11 @@ from sentra.llm.store import saved
 BANDS = 10
 #: Hashes that lines of a bucket share: first those of a band, then more for crowded buckets.
 WIDTHS = (2, 3, 4, 6, 9, 13)
+#: Of all hashes, so many agree for lines that are compared across the groups of a crowded
+#: bucket. Lines with half of their signature shingles in common miss this less than once in 10,000.
+AGREEING = 4
+#: Lines of a crowded bucket that one task compares with all others of the bucket.
+BLOCK = 1024
 #: Characters of a shingle in the exact comparison.
 SHINGLE = 5
 #: Signature shingles begin where words do and are longer, so that ordinary
@@ -58,7 +65,7 @@ def _signatures(lines: DataFrame) -> DataFrame:
 
 
 def _meetings(signatures: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs of lines in buckets of ``width`` hashes, and the lines of buckets of more than three.
+    """Pairs of lines in buckets of ``width`` hashes, and the buckets of more than three with their lines.
 
     All pairs of two or three lines follow from the bucket's totals: the third
     line is what remains of the XOR of all. Only lines of larger buckets are looked up again.
@@ -71,28 +78,48 @@ def _meetings(signatures: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     third = F.col("all").bitwiseXOR(F.col("least")).bitwiseXOR(F.col("greatest"))
     three = buckets.where("size = 3").select("least", third.alias("third"), "greatest")
     large = saved(buckets.where("size > 3").select("band", "least", "greatest"), "large-buckets")
-    crowded = saved(bands.join(large, "band").select("key", "least", "greatest"), "crowded-lines")
+    crowded = saved(bands.join(large, "band").select("band", "key", "least", "greatest"), "crowded-lines")
     pairs = buckets.select(F.col("least").alias("a"), F.col("greatest").alias("b")).union(
         three.select("least", "third")).union(three.select("third", "greatest")).union(
         crowded.select("least", "key")).union(crowded.select("key", "greatest"))
-    return pairs.where("a < b"), crowded.select("key").distinct()
+    return pairs.where("a < b"), crowded.select("band", "key")
 
 
-def _candidates(lines: DataFrame) -> DataFrame:
-    """Pairs of lines that share a band.
+def _candidates(signatures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs of lines that share a band, and the crowded buckets, whose lines have not all met.
 
     Each line meets the least and the greatest of its bucket, which are all
     pairs of up to three lines. Lines in larger buckets, as a common phrase or
     many versions of one line make them, meet again in buckets of more hashes,
     where only closer lines remain together.
     """
-    signatures = saved(_signatures(lines), "line-signatures")
-    level, pairs = signatures, None
+    level, pairs, buckets = signatures, None, None
     for width in WIDTHS:
         found, crowded = _meetings(level, width)
         pairs = found if pairs is None else pairs.union(found)
-        level = signatures.join(crowded, "key", "left_semi")
-    return pairs.distinct()
+        buckets = crowded if buckets is None else buckets
+        level = signatures.join(crowded.select("key").distinct(), "key", "left_semi")
+    return pairs.distinct(), buckets
+
+
+def _across_groups(buckets: DataFrame, signatures: DataFrame, roots: DataFrame) -> DataFrame:
+    """All pairs of lines that share a crowded bucket, but no group, and agree on ``AGREEING`` hashes.
+
+    A bucket is dealt to tasks in blocks, each of which meets the whole bucket.
+    """
+    placed = saved(buckets.join(roots, F.col("key") == F.col("node"), "left").select(
+        "band", "key", F.coalesce("root", "key").alias("group")), "line-groups")
+    mixed = placed.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("greatest"),
+                                       F.ceil(F.count("*") / BLOCK).alias("blocks")).where("least < greatest")
+    rows = saved(placed.join(mixed.select("band", "blocks"), "band").join(signatures, "key"), "mixed-buckets")
+    hashes = [f"m{i}" for i in range(2 * BANDS)]
+    left = rows.withColumn("block", F.pmod(F.xxhash64("key"), "blocks")).drop("blocks")
+    right = rows.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        "band", "block", *(F.col(c).alias(f"other_{c}") for c in ("key", "group", *hashes)))
+    agreeing = sum((F.col(c) == F.col(f"other_{c}")).cast("int") for c in hashes)
+    return left.join(right, ["band", "block"]).where(
+        (F.col("key") < F.col("other_key")) & (F.col("group") != F.col("other_group")) & (agreeing >= AGREEING)).select(
+        F.col("key").alias("a"), F.col("other_key").alias("b")).distinct()
 
 
 def _shingles(line: Column) -> Column:
@@ -129,8 +156,12 @@ def group_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     lines = _lines(docs)
     written = lines.where(F.trim("line") != "")
-    pairs = saved(_candidates(written), "line-pairs")
-    roots = connected_components(_alike(pairs, written, percent))
+    signatures = saved(_signatures(written), "line-signatures")
+    pairs, buckets = _candidates(signatures)
+    roots = connected_components(_alike(saved(pairs, "line-pairs"), written, percent))
+    missed = saved(_across_groups(buckets, signatures, roots), "line-pairs")
+    if not missed.isEmpty():
+        roots = connected_components(roots.union(_alike(missed, written, percent)))
 
     placed = lines.select("doc_id", "line_no", F.when(F.trim("line") != "", F.col("key")).alias("key")).join(
         roots, F.col("key") == F.col("node"), "left").select("doc_id", "line_no", F.coalesce("root", "key").alias("component"))

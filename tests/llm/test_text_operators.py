@@ -241,6 +241,24 @@ def test_near_equal_lines_match_all_pairs(spark):
     assert line_dedup.group_lines(docs.limit(0)).count() == 0
 
 
+def test_near_equal_lines_with_a_common_phrase(spark, monkeypatch):
+    """Made-up lines that share a long phrase: each finds its other version, though its buckets stay crowded."""
+    monkeypatch.setattr(line_dedup, "WIDTHS", line_dedup.WIDTHS[:1])
+    monkeypatch.setattr(line_dedup, "BLOCK", 16, raising=False)
+    rng, rows = random.Random(11), []
+    words = lambda n: " ".join("".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(n))
+    phrase = words(26)
+    for i in range(60):
+        line = phrase + " " + words(4)
+        other = list(line)
+        for start in (20, 85):
+            other[start + rng.randrange(30)] = "#"
+        rows += [(2 * i, line), (2 * i + 1, "".join(other))]
+    got = {r.doc_id: (r.component, r.kept) for r in line_dedup.group_lines(documents(spark, rows)).collect()}
+    assert all(got[2 * i][0] == got[2 * i + 1][0] and got[2 * i][1] and not got[2 * i + 1][1] for i in range(60))
+    assert len({component for component, _ in got.values()}) == 60
+
+
 def test_near_equal_lines_without_spaces(spark):
     """Made-up lines: a changed character anywhere, also among the first, leaves them near-equal."""
     rng, rows = random.Random(12), []
