@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from sentra.operators import keyword_search as K
+from sentra.operators import rank_fusion
 from sentra.operators import subjects as S
 from sentra.operators import topics as T
 from sentra.operators.lines import split_long_lines
@@ -144,6 +145,18 @@ def test_search_methods_equal_full_rankings(spark):
     assert got == {(m, k): (len(probes), round(hits[m, k] / len(probes), 9)) for m in ("vector", "keyword", "combined") for k in (1, 5, 10)}
 
 
+def test_only_rows_ahead_of_the_original_are_ranked():
+    angles = np.linspace(0, 3, 1_000)
+    segment = pd.DataFrame({"place": range(1_000), "weight": 2, "embedding": [[3 * np.cos(a), 3 * np.sin(a)] for a in angles], "word": 0, "rarity": np.nan})
+    segment = segment.assign(places=None, counts=None, lengths=None)
+    probes = pd.DataFrame({"probe_id": [1, 2, 3], "vector": [[1.0, 0.0]] * 3, "words": [np.zeros(0, np.int64)] * 3, "depth": 12,
+                           "cosine": np.cos(angles[[0, 5, 700]]), "keyword": 0.0})
+    found = rank_fusion._leading_pairs(probes, segment, 1.0)
+    assert found.groupby("probe_id")["weight"].agg(["size", "sum"]).to_dict("index") == {2: {"size": 5, "sum": 10}, 3: {"size": 12, "sum": 24}}
+    asked = probes.assign(cosines=[np.cos(angles[[0, 5, 700]])] * 3, keywords=[np.zeros(3)] * 3)
+    assert rank_fusion._ahead(asked, segment, 1.0)["cosine_ahead"].tolist() == [0, 10, 1_400] * 3
+
+
 def test_topics_are_settled_and_none_is_empty(spark):
     rng = np.random.default_rng(5)
     points = np.concatenate([rng.normal(size=(400, 3)) + 9 * rng.normal(size=3) for _ in range(6)] + [np.full((300, 3), 2.0)])
