@@ -33,6 +33,8 @@ from sentra.sources.tables import materialize
 PAIR_COLUMNS = ["left_sentence", "right_sentence", "cosine"]
 #: Values of a block, at most, and of small buckets that a task compares at once, about.
 BLOCK_ROWS, BUCKET_ROWS = 65_536, 32_768
+#: Values of a small bucket that are compared with the others at once.
+STRIP_ROWS = 512
 VALUE = ["eid", "text_id", "embedding"]
 
 
@@ -86,10 +88,11 @@ def _bucket_pairs(members: DataFrame, parts: int, threshold: float) -> DataFrame
         starts = np.flatnonzero(np.r_[True, (band[1:] != band[:-1]) | (sig[1:] != sig[:-1]), True])
         found = []
         for start, end in zip(starts[:-1], starts[1:]):
-            some = slice(start, end)
-            i, j, cosine = near_pairs(vectors[some], vectors[some], threshold, texts[some], texts[some], units[some], units[some])
-            if len(i):
-                found.append((i[i < j] + start, j[i < j] + start, cosine[i < j]))
+            for first in range(start, end, STRIP_ROWS):  # each strip meets itself and what follows
+                some, rest = slice(first, min(first + STRIP_ROWS, end)), slice(first, end)
+                i, j, cosine = near_pairs(vectors[some], vectors[rest], threshold, texts[some], texts[rest], units[some], units[rest])
+                if len(i):
+                    found.append((i[i < j] + first, j[i < j] + first, cosine[i < j]))
         i, j, cosine = (np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
         return _pairs_frame(pdf, pdf, i, j, cosine)
 
@@ -134,8 +137,12 @@ def _signatures(dim: int, bands: int, rows: int, seed: int):
 
 def approx_similar_pairs(corpus: DataFrame, threshold: float = 0.97, width: int = 64,
                          bands: int = 16, rows: int = 16, seed: int = 7,
-                         block_rows: int = 2048) -> DataFrame:
-    """Pairs found among values that share a band signature; cosines are exact."""
+                         block_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Pairs found among values that share a band signature; cosines are exact.
+
+    Buckets of more than ``block_rows`` values are cut into blocks, each of which is
+    copied once per block of its bucket. So blocks are as large as a task can compare.
+    """
     values = distinct_vectors(corpus, width)
     sigs = values.select("eid", "embedding").mapInPandas(
         _signatures(width, bands, rows, seed), "eid long, band int, sig long")

@@ -202,3 +202,13 @@ def test_similar_pairs_of_any_blocks_equal_all_cosines(spark):
     for block_rows in (2048, 10):
         got = [tuple(r) for r in S.approx_similar_pairs(corpus, 0.97, 8, block_rows=block_rows).collect()]
         assert len(got) >= 0.9 * len(want) and not Counter(got) - Counter(want)
+
+
+def test_buckets_that_a_task_can_compare_are_not_copied(spark, monkeypatch):
+    from sentra.operators import similarity as S
+    cut, compare = [], S._block_pairs
+    monkeypatch.setattr(S, "_block_pairs", lambda values, *more: cut.append(values.count()) or compare(values, *more))
+    turns = np.arange(3_000) / 500
+    corpus = spark.createDataFrame([(f"text {i}", [1.0, 1e-9 * float(t)]) for i, t in enumerate(turns)], "sentence string, embedding_sentence array<double>")
+    S.approx_similar_pairs(corpus, 0.97, 2, bands=1)
+    assert cut == [0]
