@@ -212,3 +212,22 @@ def test_buckets_that_a_task_can_compare_are_not_copied(spark, monkeypatch):
     corpus = spark.createDataFrame([(f"text {i}", [1.0, 1e-9 * float(t)]) for i, t in enumerate(turns)], "sentence string, embedding_sentence array<double>")
     S.approx_similar_pairs(corpus, 0.97, 2, bands=1)
     assert cut == [0]
+
+
+def test_sub_word_encoder_tokenizes_a_bounded_number_of_characters_at_once(monkeypatch):
+    from types import SimpleNamespace
+    from sentra.encoders import base, bpe
+
+    class Splitter:
+        most = 0
+
+        def encode_batch(self, texts, add_special_tokens):
+            self.most = max(self.most, sum(map(len, texts)))
+            return [SimpleNamespace(tokens=text.split()) for text in texts]
+
+    splitter = Splitter()
+    monkeypatch.setitem(base._RESOURCES, ("bpe", "made up"), splitter)
+    texts = ["", *(f"word{i} " * 4_000 for i in range(20)), "last one"]
+    vectors, counts = bpe.BpeEncoder("made up", dim=8).encode(texts)
+    assert splitter.most <= bpe.CHARACTERS_AT_ONCE
+    assert counts.tolist() == [2, *[512] * 20, 4] and vectors.shape == (22, 8)
