@@ -5,7 +5,8 @@ Lines that agree on any band of it are compared by the exact Jaccard
 similarity of all their character shingles, and a distributed union-find joins
 the similar ones, so that one line of each group can stay. Lines that very many
 others agree with first meet a few of these; whatever then is in different groups
-is compared pair by pair.
+is compared pair by pair. A digest of each line's shingles first rules out pairs
+that differ too much, so that few texts are cut into shingles again.
 """
 
 from __future__ import annotations
@@ -21,9 +22,8 @@ from sentra.llm.store import saved
 BANDS = 10
 #: Hashes that lines of a bucket share: first those of a band, then more for crowded buckets.
 WIDTHS = (2, 3, 4, 6, 9, 13)
-#: Of all hashes, so many agree for lines that are compared across the groups of a crowded
-#: bucket. Lines with half of their signature shingles in common miss this less than once in 10,000.
-AGREEING = 4
+#: Words of 64 bits in the digest of a line. More of them rule out more pairs; none that is similar is ever lost.
+DIGEST = 24
 #: Lines of a crowded bucket that one task compares with all others of the bucket.
 BLOCK = 1024
 #: Characters of a shingle in the exact comparison.
@@ -35,7 +35,6 @@ SIGNATURE_SHINGLE = 16
 #: text written without spaces. Where they begin depends on the characters before only.
 UNSPACED, UNSPACED_SHINGLE = 12, 8
 
-_WORD_STARTS = rf"(?=([^ ].{{0,{SIGNATURE_SHINGLE - 1}}}))[^ ]+"
 _INSIDE_RUNS = rf"(?<=[^ ]{{{UNSPACED}}})(?=([^ ].{{0,{UNSPACED_SHINGLE - 1}}}))"
 
 
@@ -57,53 +56,82 @@ def _signatures(lines: DataFrame) -> DataFrame:
     another one for each salt. As plain minima over rows they are compiled code
     and combine before the shuffle; repeats of a line change nothing.
     """
-    starts, inside = (F.regexp_extract_all("line", F.lit(pattern), F.lit(1)) for pattern in (_WORD_STARTS, _INSIDE_RUNS))
-    cut = F.when(F.col("line").rlike(f"[^ ]{{{UNSPACED + 1}}}"), F.concat(starts, inside)).otherwise(starts)
-    hashed = lines.select("key", F.explode(cut).alias("shingle")).select("key", F.hash("shingle").alias("hash"))
+    words = lines.select("key", F.split("line", " ").alias("words")).select(
+        "key", "words", F.posexplode_outer("words").alias("at", "word")).where("word <> ''")
+    onward = words.select("key", F.length("word").alias("size"), F.concat_ws(" ", "word", *(
+        F.get("words", F.col("at") + n) for n in range(1, SIGNATURE_SHINGLE // 2))).alias("text"))
+    start = F.array(F.left("text", F.lit(SIGNATURE_SHINGLE)))
+    inside = F.regexp_extract_all(F.left("text", F.col("size") + (UNSPACED_SHINGLE - 1)), F.lit(_INSIDE_RUNS), F.lit(1))
+    cut = F.when(F.col("size") > UNSPACED, F.concat(start, inside)).otherwise(start)
+    hashed = onward.select("key", F.explode(cut).alias("shingle")).select("key", F.hash("shingle").alias("hash"))
     return hashed.groupBy("key").agg(*(
         F.min(F.col("hash").bitwiseXOR(F.lit(salt))).alias(f"m{i}") for i, salt in enumerate(_salts())))
 
 
-def _meetings(signatures: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs of lines in buckets of ``width`` hashes, and the buckets of more than three with their lines.
+def _bands(signatures: DataFrame, widths: tuple[int, ...]) -> DataFrame:
+    """The buckets of every line: one for each band and number of hashes."""
+    return signatures.select("key", F.explode(F.array(*(
+        F.xxhash64(F.lit(i), *(f"m{(2 * i + n) % (2 * BANDS)}" for n in range(width)))
+        for width in widths for i in range(BANDS)))).alias("band"))
 
-    All pairs of two or three lines follow from the bucket's totals: the third
-    line is what remains of the XOR of all. Only lines of larger buckets are looked up again.
+
+def _candidates(signatures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs of lines that share a band, and the crowded buckets, whose lines have not all met.
+
+    Each line meets the least and the greatest of its bucket, which are all
+    pairs of up to three lines; the third line is what remains of the XOR of
+    all, so only lines of larger buckets are looked up again. These, as a common
+    phrase or many versions of one line make them, meet again in buckets of more
+    hashes, where only closer lines remain together.
     """
-    bands = signatures.select("key", F.explode(F.array(*(
-        F.xxhash64(F.lit(i), *(f"m{(2 * i + n) % (2 * BANDS)}" for n in range(width))) for i in range(BANDS)))).alias("band"))
+    bands = _bands(signatures, WIDTHS[:1])
     buckets = saved(bands.groupBy("band").agg(
         F.min("key").alias("least"), F.max("key").alias("greatest"), F.bit_xor("key").alias("all"),
         F.count("*").alias("size")).where("size > 1"), "line-buckets")
     third = F.col("all").bitwiseXOR(F.col("least")).bitwiseXOR(F.col("greatest"))
     three = buckets.where("size = 3").select("least", third.alias("third"), "greatest")
-    large = saved(buckets.where("size > 3").select("band", "least", "greatest"), "large-buckets")
-    crowded = saved(bands.join(large, "band").select("band", "key", "least", "greatest"), "crowded-lines")
+    crowded = saved(bands.join(buckets.where("size > 3").select("band", "least", "greatest"), "band"), "crowded-lines")
     pairs = buckets.select(F.col("least").alias("a"), F.col("greatest").alias("b")).union(
-        three.select("least", "third")).union(three.select("third", "greatest")).union(
-        crowded.select("least", "key")).union(crowded.select("key", "greatest"))
-    return pairs.where("a < b"), crowded.select("band", "key")
+        three.select("least", "third")).union(three.select("third", "greatest"))
 
+    again = saved(_bands(signatures.join(crowded.select("key").distinct(), "key", "left_semi"), WIDTHS[1:]), "narrow-buckets")
+    ends = again.groupBy("band").agg(F.min("key").alias("least"), F.max("key").alias("greatest")).where("least < greatest")
+    for met in (crowded, again.join(ends, "band")):
+        pairs = pairs.union(met.select(F.explode(F.array(
+            F.struct(F.col("least").alias("a"), F.col("key").alias("b")),
+            F.struct(F.col("key").alias("a"), F.col("greatest").alias("b")))).alias("pair")).select("pair.*"))
+    return pairs.where("a < b").distinct(), crowded.select("band", "key")
 
-def _candidates(signatures: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs of lines that share a band, and the crowded buckets, whose lines have not all met.
 
-    Each line meets the least and the greatest of its bucket, which are all
-    pairs of up to three lines. Lines in larger buckets, as a common phrase or
-    many versions of one line make them, meet again in buckets of more hashes,
-    where only closer lines remain together.
-    """
-    level, pairs, buckets = signatures, None, None
-    for width in WIDTHS:
-        found, crowded = _meetings(level, width)
-        pairs = found if pairs is None else pairs.union(found)
-        buckets = crowded if buckets is None else buckets
-        level = signatures.join(crowded.select("key").distinct(), "key", "left_semi")
-    return pairs.distinct(), buckets
+def _digests(texts: DataFrame) -> DataFrame:
+    """A bit for every shingle of a line, in the columns ``d0``, ``d1`` and so on, and the most shingles it can have."""
+    characters = texts.select("key", F.greatest(F.length("line").cast("long") - (SHINGLE - 1), F.lit(1)).alias("most"),
+                              F.split("line", "").alias("all")).select(
+        "key", "most", "all", F.posexplode_outer("all").alias("at", "character")).where("at < most")
+    hashed = characters.select("key", "most", F.xxhash64(
+        "character", *(F.get("all", F.col("at") + n) for n in range(1, SHINGLE))).alias("hash"))
+    placed = hashed.select("key", "most", F.pmod("hash", F.lit(DIGEST)).cast("int").alias("place"),
+                           F.expr("shiftleft(1L, int(shiftright(hash, 32) & 63))").alias("bit"))
+    return placed.groupBy("key").agg(F.max("most").alias("most"), *(
+        F.bit_or(F.when(F.col("place") == i, F.col("bit")).otherwise(F.lit(0).cast("long"))).alias(f"d{i}") for i in range(DIGEST)))
 
 
-def _across_groups(buckets: DataFrame, signatures: DataFrame, roots: DataFrame) -> DataFrame:
-    """All pairs of lines that share a crowded bucket, but no group, and agree on ``AGREEING`` hashes.
+def _apart() -> Column:
+    """The bits that are in one of two digests only. Each stands for a shingle that is in one line only."""
+    return sum(F.bit_count(F.col(f"d{i}").bitwiseXOR(F.col(f"other_d{i}"))) for i in range(DIGEST))
+
+
+def _may_overlap(percent: int) -> Column:
+    """False only for lines whose shared shingles are surely less than ``percent`` of their union."""
+    return _apart() * (100 + percent) <= (F.col("most") + F.col("other_most")) * (100 - percent)
+
+
+def _other(digests: DataFrame) -> DataFrame:
+    return digests.select(*(F.col(c).alias(f"other_{c}") for c in digests.columns))
+
+
+def _across_groups(buckets: DataFrame, digests: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """All pairs of lines that share a crowded bucket, but no group, and may be alike.
 
     A bucket is dealt to tasks in blocks, each of which meets the whole bucket.
     """
@@ -111,33 +139,36 @@ def _across_groups(buckets: DataFrame, signatures: DataFrame, roots: DataFrame)
         "band", "key", F.coalesce("root", "key").alias("group")), "line-groups")
     mixed = placed.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("greatest"),
                                        F.ceil(F.count("*") / BLOCK).alias("blocks")).where("least < greatest")
-    rows = saved(placed.join(mixed.select("band", "blocks"), "band").join(signatures, "key"), "mixed-buckets")
-    hashes = [f"m{i}" for i in range(2 * BANDS)]
+    rows = placed.join(mixed.select("band", "blocks"), "band").join(digests, "key")
     left = rows.withColumn("block", F.pmod(F.xxhash64("key"), "blocks")).drop("blocks")
-    right = rows.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        "band", "block", *(F.col(c).alias(f"other_{c}") for c in ("key", "group", *hashes)))
-    agreeing = sum((F.col(c) == F.col(f"other_{c}")).cast("int") for c in hashes)
-    return left.join(right, ["band", "block"]).where(
-        (F.col("key") < F.col("other_key")) & (F.col("group") != F.col("other_group")) & (agreeing >= AGREEING)).select(
+    right = _other(rows.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks"))
+    return left.join(right, (F.col("band") == F.col("other_band")) & (F.col("block") == F.col("other_block")) & (
+        F.col("key") < F.col("other_key")) & (F.col("group") != F.col("other_group")) & _may_overlap(percent)).select(
         F.col("key").alias("a"), F.col("other_key").alias("b")).distinct()
 
 
+def _unjoined(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs whose lines are in different groups."""
+    group = lambda end: roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
+    return pairs.join(group("a"), "a", "left").join(group("b"), "b", "left").where(
+        F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+
+
 def _shingles(line: Column) -> Column:
-    """Hashes of the shingles at every character: those of five rows of shingles, each begun one character later."""
+    """The shingles at every character: five rows of shingles, each begun one character later."""
     rows = (F.regexp_extract_all(F.substr(line, F.lit(first)), F.lit(f"(?s).{{{SHINGLE}}}"), F.lit(0)) for first in range(1, SHINGLE + 1))
-    return F.transform(F.when(F.length(line) < SHINGLE, F.array(line)).otherwise(F.concat(*rows)), lambda shingle: F.xxhash64(shingle))
+    return F.when(F.length(line) < SHINGLE, F.array(line)).otherwise(F.concat(*rows))
 
 
 def _overlapping(a: Column, b: Column, percent: int) -> Column:
     """Whether shared shingles are ``percent`` of the union; each line is cut once, as the lambda's argument."""
-    sets = F.array(F.struct(_shingles(a).alias("a"), _shingles(b).alias("b")))
+    hashes = lambda line: F.transform(_shingles(line), lambda shingle: F.xxhash64(shingle))
+    sets = F.array(F.struct(hashes(a).alias("a"), hashes(b).alias("b")))
     return F.exists(sets, lambda s: F.size(F.array_intersect(s.a, s.b)) * 100 >= F.size(F.array_union(s.a, s.b)) * percent)
 
 
-def _alike(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+def _alike(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose shared shingles are ``percent`` of their union."""
-    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    texts = saved(lines.join(wanted, "key", "left_semi").select("key", "line").dropDuplicates(["key"]), "line-texts")
     both = pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a").join(
         texts.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b")
     return both.where(_overlapping(F.col("line_a"), F.col("line_b"), percent)).select("a", "b")
@@ -158,10 +189,18 @@ def group_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     written = lines.where(F.trim("line") != "")
     signatures = saved(_signatures(written), "line-signatures")
     pairs, buckets = _candidates(signatures)
-    roots = connected_components(_alike(saved(pairs, "line-pairs"), written, percent))
-    missed = saved(_across_groups(buckets, signatures, roots), "line-pairs")
+    pairs = saved(pairs, "line-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    texts = saved(written.join(wanted, "key", "left_semi").select("key", "line").dropDuplicates(["key"]), "line-texts")
+    digests = saved(_digests(texts), "line-digests")
+    close = saved(pairs.join(digests, F.col("a") == F.col("key")).join(_other(digests), F.col("b") == F.col("other_key")).where(
+        _may_overlap(percent)).select("a", "b", _apart().alias("apart")), "close-pairs")
+    nearest = close.groupBy("b").agg(F.min(F.struct("apart", "a")).alias("near")).select("near.a", "b")
+    roots = connected_components(_alike(nearest, texts, percent))
+    roots = connected_components(roots.union(_alike(_unjoined(close, roots), texts, percent)))
+    missed = saved(_across_groups(buckets, digests, roots, percent), "line-pairs")
     if not missed.isEmpty():
-        roots = connected_components(roots.union(_alike(missed, written, percent)))
+        roots = connected_components(roots.union(_alike(missed, texts, percent)))
 
     placed = lines.select("doc_id", "line_no", F.when(F.trim("line") != "", F.col("key")).alias("key")).join(
         roots, F.col("key") == F.col("node"), "left").select("doc_id", "line_no", F.coalesce("root", "key").alias("component"))

@@ -259,6 +259,24 @@ def test_near_equal_lines_with_a_common_phrase(spark, monkeypatch):
     assert len({component for component, _ in got.values()}) == 60
 
 
+def test_lines_of_a_crowded_bucket_are_compared_by_their_digests(spark):
+    """Made-up lines with a common phrase: the digests leave all similar pairs, and few others, to the exact comparison."""
+    rng, rows = random.Random(14), []
+    phrase = " ".join(words(rng, 12))
+    for i in range(60):
+        line = phrase + " " + " ".join(words(rng, 20))
+        place = rng.randrange(len(line))
+        rows += [(2 * i, line), (2 * i + 1, line[:place] + "#" + line[place + 1:])]
+    rows += [(120, "abcd"), (121, "abcde"), (122, "\U0001F600" * 9 + phrase), (123, "\U0001F600" * 8 + phrase)]
+    texts = spark.createDataFrame(rows, "key long, line string")
+    cut = {i: {t[n:n + 5] for n in range(max(1, len(t) - 4))} for i, t in rows}
+    want = {(a, b) for a in cut for b in cut if a < b and 100 * len(cut[a] & cut[b]) >= 80 * len(cut[a] | cut[b])}
+    buckets = texts.select(F.lit(1).cast("long").alias("band"), "key")
+    apart = texts.select(F.col("key").alias("node"), F.col("key").alias("root"))
+    got = {tuple(r) for r in line_dedup._across_groups(buckets, line_dedup._digests(texts), apart, 80).collect()}
+    assert len(want) >= 61 and want <= got and len(got) < len(want) + 20
+
+
 def test_near_equal_lines_without_spaces(spark):
     """Made-up lines: a changed character anywhere, also among the first, leaves them near-equal."""
     rng, rows = random.Random(12), []
