@@ -10,6 +10,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from sentra.operators.lines import current_book_lines
 from sentra.operators.sampling import sample_fraction
 from sentra.sources.csv import read_vector_csv, write_vector_csv
 from sentra.plans.embedding_jobs import run_qa_job, run_textbook_job
@@ -178,3 +179,25 @@ def test_model_comparison_ranks_each_models_paraphrases(spark, tmp_path):
            if r.metric == "cosine"}
     assert got == {("one", 1): (1, 1.0), ("one", 5): (1, 1.0), ("one", 10): (1, 1.0),
                    ("two", 1): (1, 0.0), ("two", 5): (1, 1.0), ("two", 10): (1, 1.0)}
+
+
+def test_current_lines_shuffle_texts_once(spark):
+    old, new = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    rows = [("a", "a", old, n, f"old {n}") for n in range(700)] + 2 * [("a", "a", new, n, f"new {n}") for n in range(600)]
+    rows += 2 * [("b", None, old, n, None) for n in (None, -1, 0, 2 ** 40)]
+    rows += [("b", "b", None, 1, "no time"), (None, "c", new, 1, "no path")]
+    lines = spark.createDataFrame(rows, "file_path string, file_name string, file_modification_time timestamp, line_no long, value string")
+    want = {r for r in rows if r[0] and r[2] == (new if r[0] == "a" else old)}
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        current = current_book_lines(lines.repartition(5))
+        plan = current._jdf.queryExecution().executedPlan().toString()
+        got = [tuple(r) for r in current.collect()]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(got) == len(want) and set(got) == want
+    assert "Exchange" not in plan.split("Join")[0]
