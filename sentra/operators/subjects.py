Add up subject weights per question, not per task

Symptom: question_subjects spilled once a task's questions no longer fitted its memory: 4,199 MB on disk for 0.6 GB of input on local[6] with 2 GB.
Evidence: joining the words of questions with the weights made a row per word and subject, and each task then held sums for nearly all questions and subjects (4,059 MB spilled, 503 MB held by a task). Counting the words of questions spilled another 140 MB.
Fix: a word has one row with the weights of all subjects, its repeats are counted within the question, and words are sent to their question before they are added up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 968 -> 534 s, shuffle 5.80 -> 1.99 GB, spill 2.56 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 39 -> 17 s, peak JVM execution memory of a task 1049 -> 202 MB; at 6 GB of input CPU 5610 -> 1701 s, shuffle 63.22 -> 11.06 GB, spill 29.41 -> 0.00 GB, read 3.36 -> 3.39 GB, longest task 94 -> 18 s, peak JVM execution memory of a task 2189 -> 302 MB; with hot keys, at 1 GB of input CPU 933 -> 506 s, shuffle 5.80 -> 1.99 GB, spill 2.56 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 38 -> 16 s, peak JVM execution memory of a task 1082 -> 202 MB.

@@ -4,7 +4,7 @@ A naive Bayes model: a subject's weight for a word is the word's share of the
 subject's text, with one occurrence added for every word. The weights are a table
 of one row per word and subject, so labelling is a join and new questions can be
 labelled without reading the textbooks again. Subjects are as few as the
-catalogue's, so lists of them per word or question stay short.
+catalogue's, so a word or question can hold a column or a short list of them.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sentra.operators.keyword_search import text_words
+from sentra.operators.keyword_search import counted_words, text_words
 from sentra.session import scratch_path
 from sentra.sources.tables import materialize
 
@@ -51,9 +51,19 @@ def label_questions(questions: DataFrame, weights: DataFrame) -> DataFrame:
     Null questions are left out; both results are null for a question without a known word.
     """
     asked = questions.select("question").where("question is not null").distinct().withColumn("id", F.md5("question"))
-    words = asked.select("id", F.explode(text_words(F.col("question"))).alias("word")).groupBy("id", "word").count()
-    scores = words.join(weights, "word").groupBy("id", "subject").agg(F.sum(F.col("count") * F.col("log_weight")).alias("score"))
-    rated = scores.groupBy("id").agg(F.max("score").alias("top"), F.collect_list(F.struct("subject", "score")).alias("all"))
+    subjects = [row.subject for row in weights.select("subject").distinct().orderBy("subject").collect()]
+    if not subjects:
+        return asked.select("question", F.lit(None).cast("string").alias("subject"), F.lit(None).cast("double").alias("probability"))
+    columns = [f"subject_{i}" for i in range(len(subjects))]
+    by_word = weights.groupBy("word").agg(
+        *(F.sum(F.when(F.col("subject") == s, F.col("log_weight"))).alias(c) for s, c in zip(subjects, columns)))
+    words = counted_words(asked.withColumn("n_words", F.size(text_words(F.col("question")))), "question", "id")
+    # Words go to their question before they are added up: before that, a task has words of nearly all questions
+    # and few of each, so its sums would fill memory and save little.
+    scores = (words.join(by_word, "word").repartition("id").groupBy("id")
+              .agg(*(F.sum(F.col("count") * F.col(c)).alias(c) for c in columns)))
+    every = F.array(*(F.struct(F.lit(s).alias("subject"), F.col(c).alias("score")) for s, c in zip(subjects, columns)))
+    rated = scores.select("id", F.filter(every, lambda s: s.score.isNotNull()).alias("all")).withColumn("top", F.array_max("all.score"))
     best = F.array_min(F.filter("all", lambda s: s.score >= F.col("top") - TIE))
     share = 1 / F.aggregate("all", F.lit(0.0), lambda total, s: total + F.exp(s.score - F.col("best.score")))
     labels = rated.withColumn("best", best).select("id", "best.subject", share.alias("probability"))

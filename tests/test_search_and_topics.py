@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from sentra.operators import keyword_search as K
@@ -232,3 +233,25 @@ def test_question_subjects_tie_and_missing_textbooks(spark):
     lines = spark.createDataFrame([("a", "Heart"), ("b", "heart")], "file_name string, value string")
     assert S.label_questions(asked, S.learn_word_weights(lines, catalog)).collect() == [("heart", "A", 0.5)]
     assert S.label_questions(asked, S.learn_word_weights(lines.limit(0), catalog)).collect() == [("heart", None, None)]
+
+
+def test_question_subjects_are_added_up_per_question_only(spark):
+    weights = spark.createDataFrame([("heart", "B", -1.0), ("heart", "A", -2.0), ("lung", "B", -3.0), ("skin", "C", -1.0)], S.WEIGHTS)
+    asked = spark.createDataFrame([("Heart, heart lung",), ("lung?",), ("skin",), ("toe",), (None,), ("skin",)], "question string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        labels = S.label_questions(asked, weights)
+        plan = labels._jdf.queryExecution().executedPlan().toString()
+        got = {r.question: (r.subject, r.probability) for r in labels.collect()}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    # Subjects that have no weight for any word of a question don't count for it.
+    assert got.pop("Heart, heart lung") == ("A", pytest.approx(1 / (1 + math.exp(-1))))
+    assert got == {"lung?": ("B", 1.0), "skin": ("C", 1.0), "toe": (None, None)}
+    above, below = plan.split("SortMergeJoin [word")
+    assert above.rindex("Exchange") > above.rindex("Aggregate")
+    assert "count(1)" not in below
